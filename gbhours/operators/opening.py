@@ -25,10 +25,11 @@ must lie strictly after that window's end) and ``before`` for later
 windows.  A ``rank() == 1`` per (app, bucket, kind) keeps only the tied
 extreme rows; Spark runs it as a partial ``WindowGroupLimit`` before the
 shuffle, so the busiest app sends a handful of rows per task, not its
-history.  The per-app choice for all K windows is then made on at most
-``4 (K + 2)`` small summaries per app with array functions, and the tied
-rows are joined back on (app, bucket, kind, time).  One pass over the log
-serves any number of consecutive windows.
+history.  Each (app, bucket, kind) is summarised by its time, whether it
+can open an allocation, and the distinct allocations it opens; the
+per-app choice for all K windows is then made on at most ``4 (K + 2)``
+such entries with array functions.  One pass over the log serves any
+number of consecutive windows.
 """
 
 from __future__ import annotations
@@ -96,86 +97,99 @@ def _yields(kind: Column) -> Column:
     )
 
 
-def choose_openings(deciding: DataFrame, wins: BillingWindows) -> DataFrame:
-    """Per app and window, the (bucket, kind, time) whose rows open the window, if any."""
-    summary = deciding.groupBy("app_guid", "b", "kind").agg(
-        F.min("created_at").alias("t"), F.max(_yields(F.col("kind"))).alias("yields")
+def _opening_values(kind: Column) -> Column:
+    """The allocation a deciding row opens: place, state, memory and instance count."""
+    is_first = kind == FIRST
+    is_before = kind == BEFORE
+    return F.struct(
+        F.col("org_guid").alias("org_guid"),
+        F.col("space_name").alias("space_name"),
+        F.when(is_first, F.col("previous_state")).otherwise(F.lit("STARTED")).alias("state"),
+        F.when(is_before, F.col("memory_in_mb_per_instance"))
+        .otherwise(F.col("previous_memory_in_mb_per_instance"))
+        .alias("memory_in_mb_per_instance"),
+        F.when(is_first, zero_if_stopped("previous_state", "previous_instance_count"))
+        .when(is_before, F.col("instance_count"))
+        .otherwise(F.col("previous_instance_count"))
+        .alias("instance_count"),
     )
-    per_app = summary.groupBy("app_guid").agg(F.collect_list(F.struct("b", "kind", "t", "yields")).alias("bk"))
+
+
+def summarise_deciding(deciding: DataFrame) -> DataFrame:
+    """Per app, one entry per (bucket, kind): time, whether it opens, and the distinct allocations.
+
+    The first aggregate runs on the partitioning the rank already made; the
+    second gathers at most ``4 (K + 2)`` entries per app.
+    """
+    kind = F.col("kind")
+    yields = _yields(kind)
+    per_kind = deciding.groupBy("app_guid", "b", "kind").agg(
+        F.min("created_at").alias("t"),
+        F.max(yields).alias("yields"),
+        F.collect_set(F.when(yields, _opening_values(kind))).alias("vals"),
+    )
+    return per_kind.groupBy("app_guid").agg(
+        F.collect_list(F.struct("b", "kind", "t", "yields", "vals")).alias("bk")
+    )
+
+
+def choose_openings(per_app: DataFrame, wins: BillingWindows) -> DataFrame:
+    """Per app and window, the deciding entry whose allocations open the window, if any.
+
+    Output: app_guid, w, kind, t and ``vals`` (the allocations to open).
+    """
 
     def pick(w: Column) -> Column:
         bk = F.col("bk")
-        first_t = F.array_min(
-            F.transform(F.filter(bk, lambda x: (x["kind"] == FIRST) & (x["b"] == w)), lambda x: x["t"])
-        )
+        first = F.get(F.filter(bk, lambda x: (x["kind"] == FIRST) & (x["b"] == w)), 0)
         nxt = F.array_min(
-            F.transform(
-                F.filter(
-                    bk,
-                    lambda x: ((x["kind"] == AFTER_EDGE) & (x["b"] == w + 1)) | ((x["kind"] == AFTER) & (x["b"] >= w + 2)),
-                ),
-                lambda x: F.struct(
-                    x["t"].alias("t"), (~x["yields"]).alias("blocked"), x["b"].alias("b"), x["kind"].alias("kind")
-                ),
-            )
-        )
-        prv = F.array_max(
-            F.transform(
-                F.filter(bk, lambda x: (x["kind"] == BEFORE) & (x["b"] <= w - 1)),
-                lambda x: F.struct(x["t"].alias("t"), x["yields"].alias("yields"), x["b"].alias("b"), x["kind"].alias("kind")),
+            F.filter(
+                bk,
+                lambda x: ((x["kind"] == AFTER_EDGE) & (x["b"] == w + 1)) | ((x["kind"] == AFTER) & (x["b"] >= w + 2)),
             )
         )
+        prv = F.array_max(F.filter(bk, lambda x: (x["kind"] == BEFORE) & (x["b"] <= w - 1)))
 
-        def choice(b: Column, kind: Column, t: Column) -> Column:
-            return F.struct(w.alias("w"), b.alias("b"), kind.alias("kind"), t.alias("t"))
+        def choice(entry: Column) -> Column:
+            return F.struct(w.alias("w"), entry["kind"].alias("kind"), entry["t"].alias("t"), entry["vals"].alias("vals"))
 
         return (
-            F.when(first_t.isNotNull(), choice(w, F.lit(FIRST), first_t))
-            .when(nxt.isNotNull() & ~nxt["blocked"], choice(nxt["b"], nxt["kind"], nxt["t"]))
-            .when(prv.isNotNull() & prv["yields"], choice(prv["b"], prv["kind"], prv["t"]))
+            F.when(first.isNotNull(), choice(first))
+            .when(nxt.isNotNull() & nxt["yields"], choice(nxt))
+            .when(prv.isNotNull() & prv["yields"], choice(prv))
         )
 
     picks = F.filter(F.transform(F.sequence(F.lit(0), F.lit(wins.count - 1)), pick), lambda x: x.isNotNull())
     return per_app.select("app_guid", F.explode(picks).alias("p")).select(
-        "app_guid", "p.w", "p.b", "p.kind", F.col("p.t").alias("t")
+        "app_guid", "p.w", "p.kind", "p.t", "p.vals"
     )
 
 
 def event_openings(events: DataFrame, wins: BillingWindows) -> DataFrame:
     """Opening rows from events (rules first_event, next_event, prior_event), distinct per rule.
 
-    Columns: ``w``, ``rule`` and the eight ledger columns.
+    Columns: ``w``, ``rule`` and the eight ledger columns.  The log is
+    scanned once; no join back to it is needed because the tied rows'
+    allocations travel with the per-app summary.
     """
-    deciding = deciding_events(events, wins)
-    chosen = choose_openings(deciding, wins)
-    rows = deciding.join(
-        chosen.withColumnRenamed("t", "created_at"), on=["app_guid", "b", "kind", "created_at"], how="inner"
-    )
+    chosen = choose_openings(summarise_deciding(deciding_events(events, wins)), wins)
     kind = F.col("kind")
-    rows = rows.where(_yields(kind))
-    is_first = kind == FIRST
-    is_before = kind == BEFORE
-    out = rows.select(
+    rows = chosen.select("app_guid", "w", "kind", F.explode("vals").alias("v"))
+    return rows.select(
         "w",
-        F.when(is_first, F.lit("first_event"))
-        .when(is_before, F.lit("prior_event"))
+        F.when(kind == FIRST, F.lit("first_event"))
+        .when(kind == BEFORE, F.lit("prior_event"))
         .otherwise(F.lit("next_event"))
         .alias("rule"),
         wins.start_of(F.col("w")).alias("created_at"),
         "app_guid",
-        "org_guid",
-        "space_name",
-        F.when(is_first, F.col("previous_state")).otherwise(F.lit("STARTED")).alias("state"),
-        F.when(is_before, F.col("memory_in_mb_per_instance"))
-        .otherwise(F.col("previous_memory_in_mb_per_instance"))
-        .alias("memory_in_mb_per_instance"),
-        F.when(is_first, zero_if_stopped("previous_state", "previous_instance_count"))
-        .when(is_before, F.col("instance_count"))
-        .otherwise(F.col("previous_instance_count"))
-        .alias("instance_count"),
+        "v.org_guid",
+        "v.space_name",
+        "v.state",
+        "v.memory_in_mb_per_instance",
+        "v.instance_count",
         wins.interval_of(F.col("w")).alias("dt"),
     )
-    return out.distinct()
 
 
 def event_apps(events: DataFrame) -> DataFrame:
