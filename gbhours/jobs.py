@@ -8,14 +8,17 @@ window is passed.  Jobs are lazy unless their purpose is a side effect
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gbhours.operators import events as ev_ops
 from gbhours.operators import inventory as inv_ops
 from gbhours.operators import ledger as ledger_ops
 from gbhours.operators import report as report_ops
 from gbhours.operators.window import DEFAULT_END, DEFAULT_WINDOW, BillingWindows, report_window as window_counts
-from gbhours.plans.billing import BillingPlan, single
+from gbhours.plans.billing import BillingPlan, single, with_window_bounds
 from gbhours.sources.tables import Tables
 
 
@@ -130,3 +133,37 @@ def inventory_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def inventory_event_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return inv_ops.inventory_event_mismatch(_inventory(spark, folder), Tables(spark, folder).events)
+
+
+# ---- many windows in one job ----------------------------------------------------
+
+
+def multi_window_report(
+    spark: SparkSession, folder: str, last_end: datetime = DEFAULT_END, count: int = 5
+) -> DataFrame:
+    """The usage report of ``count`` consecutive calendar months ending at ``last_end``, in one plan."""
+    wins = BillingWindows.monthly(last_end, count)
+    rep = report_ops.sort_report(_plan(spark, folder, wins).usage_report)
+    return with_window_bounds(rep.select("w", *report_ops.REPORT_COLUMNS), wins)
+
+
+def daily_org_usage(
+    spark: SparkSession, folder: str, first_day: date = date(2026, 2, 15), end_day: date = date(2026, 3, 15)
+) -> DataFrame:
+    """The report of every calendar day in ``[first_day, end_day)``, each day billed alone."""
+    wins = BillingWindows.daily(first_day, end_day)
+    rep = _plan(spark, folder, wins).usage_report
+    return rep.select(
+        wins.start_of(F.col("w")).cast("date").alias("day"), "org_name", "space_name", "total_gb_hours"
+    )
+
+
+def org_usage_change(spark: SparkSession, folder: str, last_end: datetime = DEFAULT_END) -> DataFrame:
+    """Each organization's total GB-hours in the month before ``last_end`` against the month before that."""
+    wins = BillingWindows.monthly(last_end, 2)
+    rep = _plan(spark, folder, wins).usage_report
+    per_org = rep.groupBy("org_name").agg(
+        F.sum(F.when(F.col("w") == 0, F.col("total_gb_hours"))).alias("previous_gb_hours"),
+        F.sum(F.when(F.col("w") == 1, F.col("total_gb_hours"))).alias("current_gb_hours"),
+    )
+    return per_org.withColumn("change", F.col("current_gb_hours") - F.col("previous_gb_hours"))

@@ -27,9 +27,9 @@ extreme rows; Spark runs it as a partial ``WindowGroupLimit`` before the
 shuffle, so the busiest app sends a handful of rows per task, not its
 history.  Each (app, bucket, kind) is summarised by its time, whether it
 can open an allocation, and the distinct allocations it opens; the
-per-app choice for all K windows is then made on at most ``4 (K + 2)``
-such entries with array functions.  One pass over the log serves any
-number of consecutive windows.
+per-app choice for all K windows is made with range frames over the
+bucket number, O(K) per app.  One pass over the log serves any number of
+consecutive windows.
 """
 
 from __future__ import annotations
@@ -46,8 +46,6 @@ AFTER = "after"
 AFTER_EDGE = "after_edge"
 BEFORE = "before"
 
-RULE_OF_KIND = {FIRST: "first_event", AFTER: "next_event", AFTER_EDGE: "next_event", BEFORE: "prior_event"}
-
 CANDIDATE_COLUMNS = (
     "app_guid",
     "created_at",
@@ -116,52 +114,73 @@ def _opening_values(kind: Column) -> Column:
 
 
 def summarise_deciding(deciding: DataFrame) -> DataFrame:
-    """Per app, one entry per (bucket, kind): time, whether it opens, and the distinct allocations.
+    """One entry per (app, bucket, kind): time, whether it opens, and the distinct allocations.
 
-    The first aggregate runs on the partitioning the rank already made; the
-    second gathers at most ``4 (K + 2)`` entries per app.
+    The aggregate runs on the partitioning the rank already made.
     """
     kind = F.col("kind")
     yields = _yields(kind)
-    per_kind = deciding.groupBy("app_guid", "b", "kind").agg(
+    return deciding.groupBy("app_guid", "b", "kind").agg(
         F.min("created_at").alias("t"),
         F.max(yields).alias("yields"),
         F.collect_set(F.when(yields, _opening_values(kind))).alias("vals"),
     )
-    return per_kind.groupBy("app_guid").agg(
-        F.collect_list(F.struct("b", "kind", "t", "yields", "vals")).alias("bk")
-    )
 
 
-def choose_openings(per_app: DataFrame, wins: BillingWindows) -> DataFrame:
+def choose_openings(entries: DataFrame, wins: BillingWindows) -> DataFrame:
     """Per app and window, the deciding entry whose allocations open the window, if any.
 
-    Output: app_guid, w, kind, t and ``vals`` (the allocations to open).
+    Each app gets one grid row per window; the entries of all its buckets
+    are unioned in, and range frames over the bucket number find, per
+    window, the entry of its own bucket, the earliest next-event entry and
+    the latest prior-event entry.  That is O(K) work per app.
+    Output: app_guid, w, rule and ``vals`` (the allocations to open).
     """
+    k = wins.count
+    kind = F.col("kind")
+
+    def entry_if(name: str) -> Column:
+        return F.when(kind == name, F.struct("t", "yields", "vals"))
 
-    def pick(w: Column) -> Column:
-        bk = F.col("bk")
-        first = F.get(F.filter(bk, lambda x: (x["kind"] == FIRST) & (x["b"] == w)), 0)
-        nxt = F.array_min(
-            F.filter(
-                bk,
-                lambda x: ((x["kind"] == AFTER_EDGE) & (x["b"] == w + 1)) | ((x["kind"] == AFTER) & (x["b"] >= w + 2)),
-            )
-        )
-        prv = F.array_max(F.filter(bk, lambda x: (x["kind"] == BEFORE) & (x["b"] <= w - 1)))
-
-        def choice(entry: Column) -> Column:
-            return F.struct(w.alias("w"), entry["kind"].alias("kind"), entry["t"].alias("t"), entry["vals"].alias("vals"))
-
-        return (
-            F.when(first.isNotNull(), choice(first))
-            .when(nxt.isNotNull() & nxt["yields"], choice(nxt))
-            .when(prv.isNotNull() & prv["yields"], choice(prv))
-        )
-
-    picks = F.filter(F.transform(F.sequence(F.lit(0), F.lit(wins.count - 1)), pick), lambda x: x.isNotNull())
-    return per_app.select("app_guid", F.explode(picks).alias("p")).select(
-        "app_guid", "p.w", "p.kind", "p.t", "p.vals"
+    spread = entries.select(
+        "app_guid",
+        "b",
+        F.lit(False).alias("grid"),
+        entry_if(FIRST).alias("first_e"),
+        entry_if(AFTER_EDGE).alias("edge_e"),
+        entry_if(AFTER).alias("after_e"),
+        entry_if(BEFORE).alias("before_e"),
+    )
+    empty = F.lit(None).cast(spread.schema["first_e"].dataType)
+    grid = (
+        entries.select("app_guid")
+        .distinct()
+        .select("app_guid", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("b"))
+        .select("app_guid", "b", F.lit(True).alias("grid"), *[empty.alias(c) for c in ("first_e", "edge_e", "after_e", "before_e")])
+    )
+    by_app = Window.partitionBy("app_guid").orderBy("b")
+    framed = spread.unionByName(grid).select(
+        "app_guid",
+        "b",
+        "grid",
+        F.max("first_e").over(by_app.rangeBetween(0, 0)).alias("first"),
+        F.min("edge_e").over(by_app.rangeBetween(1, 1)).alias("edge"),
+        F.min("after_e").over(by_app.rangeBetween(2, Window.unboundedFollowing)).alias("later"),
+        F.max("before_e").over(by_app.rangeBetween(Window.unboundedPreceding, -1)).alias("prior"),
+    ).where(F.col("grid"))
+    nxt = F.least(F.col("edge"), F.col("later"))
+    rule = (
+        F.when(F.col("first").isNotNull(), F.lit("first_event"))
+        .when(nxt.isNotNull() & nxt["yields"], F.lit("next_event"))
+        .when(F.col("prior").isNotNull() & F.col("prior")["yields"], F.lit("prior_event"))
+    )
+    vals = (
+        F.when(F.col("first").isNotNull(), F.col("first")["vals"])
+        .when(nxt.isNotNull() & nxt["yields"], nxt["vals"])
+        .when(F.col("prior").isNotNull() & F.col("prior")["yields"], F.col("prior")["vals"])
+    )
+    return framed.select("app_guid", F.col("b").alias("w"), rule.alias("rule"), vals.alias("vals")).where(
+        F.col("rule").isNotNull()
     )
 
 
@@ -173,14 +192,10 @@ def event_openings(events: DataFrame, wins: BillingWindows) -> DataFrame:
     allocations travel with the per-app summary.
     """
     chosen = choose_openings(summarise_deciding(deciding_events(events, wins)), wins)
-    kind = F.col("kind")
-    rows = chosen.select("app_guid", "w", "kind", F.explode("vals").alias("v"))
+    rows = chosen.select("app_guid", "w", "rule", F.explode("vals").alias("v"))
     return rows.select(
         "w",
-        F.when(kind == FIRST, F.lit("first_event"))
-        .when(kind == BEFORE, F.lit("prior_event"))
-        .otherwise(F.lit("next_event"))
-        .alias("rule"),
+        "rule",
         wins.start_of(F.col("w")).alias("created_at"),
         "app_guid",
         "v.org_guid",
