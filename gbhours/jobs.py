@@ -13,12 +13,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gbhours.operators import activity, audit, intervals
 from gbhours.operators import events as ev_ops
 from gbhours.operators import inventory as inv_ops
 from gbhours.operators import ledger as ledger_ops
 from gbhours.operators import report as report_ops
 from gbhours.operators.window import DEFAULT_END, DEFAULT_WINDOW, BillingWindows, report_window as window_counts
 from gbhours.plans.billing import BillingPlan, single, with_window_bounds
+from gbhours.session import output_dir
 from gbhours.sources.tables import Tables
 
 
@@ -167,3 +169,113 @@ def org_usage_change(spark: SparkSession, folder: str, last_end: datetime = DEFA
         F.sum(F.when(F.col("w") == 1, F.col("total_gb_hours"))).alias("current_gb_hours"),
     )
     return per_org.withColumn("change", F.col("current_gb_hours") - F.col("previous_gb_hours"))
+
+
+# ---- the event log ------------------------------------------------------------
+
+
+def state_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.state_transition_counts(Tables(spark, folder).events)
+
+
+def hourly_event_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.hourly_event_volume(Tables(spark, folder).events)
+
+
+def scaling_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.scaling_activity(Tables(spark, folder).events)
+
+
+def app_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.app_lifetimes(Tables(spark, folder).events)
+
+
+def app_space_names(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.app_space_names(Tables(spark, folder).events)
+
+
+def twin_events(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.twin_events(Tables(spark, folder).events)
+
+
+def broken_event_chains(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.broken_event_chains(Tables(spark, folder).events)
+
+
+def dropped_window_events(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
+    return ev_ops.dropped_window_events(Tables(spark, folder).events, wins or DEFAULT_WINDOW)
+
+
+def window_edge_events(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
+    return ev_ops.window_edge_events(Tables(spark, folder).events, wins or DEFAULT_WINDOW)
+
+
+def allocation_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return intervals.allocation_intervals(Tables(spark, folder).events)
+
+
+def app_uptime(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
+    steps = intervals.allocation_intervals(Tables(spark, folder).events)
+    return intervals.app_uptime(steps, wins or DEFAULT_WINDOW)
+
+
+def peak_org_memory(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
+    steps = intervals.allocation_intervals(Tables(spark, folder).events)
+    return intervals.peak_org_memory(steps, wins or DEFAULT_WINDOW)
+
+
+# ---- audits around the report ---------------------------------------------------
+
+
+def tied_first_events(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
+    plan = _plan(spark, folder, wins)
+    return single(audit.tied_first_events(plan.window_events, plan.openings("first_event")))
+
+
+def unknown_org_usage(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
+    plan = _plan(spark, folder, wins)
+    return single(audit.unknown_org_usage(plan.app_mb_seconds, plan.orgs))
+
+
+def billing_disabled_usage(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
+    plan = _plan(spark, folder, wins)
+    return single(audit.billing_disabled_usage(plan.app_mb_seconds, plan.orgs))
+
+
+def top_apps_per_org(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
+    plan = _plan(spark, folder, wins)
+    return single(audit.top_apps_per_org(plan.app_gb_hours, plan.orgs))
+
+
+def loaded_table_violations(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return audit.loaded_table_violations(t.events, t.organizations)
+
+
+def edge_case_audit_frame(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
+    """The audit of billing quirks for one window (lazy)."""
+    wins = wins or DEFAULT_WINDOW
+    plan = _plan(spark, folder, wins)
+    events = plan.events
+    unknown_rows = plan.app_mb_seconds.join(
+        plan.orgs.select(F.col("guid").alias("org_guid")), "org_guid", "left_anti"
+    )
+    return audit.edge_case_audit(
+        edge=ev_ops.window_edge_events(events, wins),
+        ties=single(audit.tied_first_events(plan.window_events, plan.openings("first_event"))),
+        twins=activity.twin_events(events),
+        dropped=ev_ops.dropped_window_events(events, wins),
+        space_names=activity.app_space_names(events),
+        ledger=plan.usage_ledger,
+        prior=plan.openings("prior_event"),
+        bounds=ev_ops.boundary_times(events, wins),
+        unknown_usage=unknown_rows,
+        in_window_time=wins.in_range,
+    )
+
+
+def edge_case_audit(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
+    """Write the audit as a table beside the report and return the written table."""
+    path = output_dir(spark, "edge_case_audit")
+    edge_case_audit_frame(spark, folder, wins).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
