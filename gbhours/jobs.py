@@ -19,7 +19,9 @@ from gbhours.operators import inventory as inv_ops
 from gbhours.operators import ledger as ledger_ops
 from gbhours.operators import report as report_ops
 from gbhours.operators.window import DEFAULT_END, DEFAULT_WINDOW, BillingWindows, report_window as window_counts
+from gbhours.plans import environments
 from gbhours.plans.billing import BillingPlan, single, with_window_bounds
+from gbhours.sources import dumps, loader
 from gbhours.session import output_dir
 from gbhours.sources.tables import Tables
 
@@ -279,3 +281,43 @@ def edge_case_audit(spark: SparkSession, folder: str, wins: BillingWindows | Non
     path = output_dir(spark, "edge_case_audit")
     edge_case_audit_frame(spark, folder, wins).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---- text dumps ---------------------------------------------------------------------
+
+
+def read_event_dumps(spark: SparkSession, folder: str) -> DataFrame:
+    return dumps.read_event_dumps(Tables(spark, folder).dump_lines)
+
+
+def read_org_dumps(spark: SparkSession, folder: str) -> DataFrame:
+    return dumps.read_org_dumps(Tables(spark, folder).dump_lines)
+
+
+def read_inventory_dumps(spark: SparkSession, folder: str) -> DataFrame:
+    return dumps.read_inventory_dumps(Tables(spark, folder).dump_lines)
+
+
+def dump_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return dumps.dump_violations(Tables(spark, folder).dump_lines)
+
+
+def extract_environment_dumps(spark: SparkSession, folder: str, environment: str = "local") -> DataFrame:
+    """Write one environment's three dumps (text folders) and return their lines as (file, line)."""
+    t = Tables(spark, folder)
+    lines = environments.environment_dump_lines(
+        t.events, t.organizations, t.spaces, t.apps, t.processes, environment
+    )
+    out = output_dir(spark, "dumps", environment)
+    environments.write_environment_dumps(lines, out)
+    return lines
+
+
+def load_environments(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate every environment's dumps and replace the three loaded tables together, or reject."""
+    result = loader.load_environments(spark, Tables(spark, folder).dump_lines, output_dir(spark, "loaded"))
+    return result.summary
+
+
+def environment_reports(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
+    return environments.environment_reports(Tables(spark, folder).dump_lines, wins or DEFAULT_WINDOW)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at any scale: AQE re-plans joins and partition
 # counts from measured sizes and splits skewed shuffle partitions; the
@@ -50,3 +51,16 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for written results: ``spark.gbhours.output.dir``, else under the checkpoint folder."""
     base = spark.conf.get(OUTPUT_DIR_CONF, None) or os.path.join(checkpoint_dir(spark), "gbhours-output")
     return os.path.join(base, *parts)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage (a lost executor recomputes from the written files,
+    not from the start) and lets later plans read typed columns instead of
+    recomputing expensive expressions.  Each call writes a new folder.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "gbhours-stages", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
