@@ -23,7 +23,8 @@ from gbhours.plans import environments
 from gbhours.plans.billing import BillingPlan, single, with_window_bounds
 from gbhours.sources import dumps, loader
 from gbhours.session import output_dir
-from gbhours.sources.tables import Tables
+from gbhours.sources.tables import EVENT_SCHEMA, Tables
+from gbhours.streaming import ingest, late, revisions, state
 
 
 def _plan(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> BillingPlan:
@@ -321,3 +322,53 @@ def load_environments(spark: SparkSession, folder: str) -> DataFrame:
 
 def environment_reports(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
     return environments.environment_reports(Tables(spark, folder).dump_lines, wins or DEFAULT_WINDOW)
+
+
+# ---- streams (each runs until it has caught up with its input) ----------------------
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.parquet(path).drop("batch_id")
+    except Exception:
+        return spark.createDataFrame([], schema)
+
+
+def stream_ingest_dumps(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest event dump lines as a stream; returns the event table's rows."""
+    target, _ = ingest.ingest_dumps(spark, folder)
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA.fields)
+    return _read_or_empty(spark, target, f"{fields}, source_file string, line_no bigint")
+
+
+def stream_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantined lines of the dump ingestion stream, with reasons."""
+    _, quarantine = ingest.ingest_dumps(spark, folder)
+    return _read_or_empty(spark, quarantine, "source_file string, line_no bigint, reason string")
+
+
+def stream_latest_app_state(spark: SparkSession, folder: str) -> DataFrame:
+    return state.latest_app_state(spark, folder).read()
+
+
+def stream_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return state.window_counts(state.event_counts(spark, folder).read())
+
+
+def stream_hourly_org_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.hourly_mb_seconds(revisions.hourly_org_usage(spark, folder).read())
+
+
+def stream_incremental_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    inventory = inv_ops.build_inventory(t.processes, t.apps, t.spaces, t.organizations)
+    wins = BillingWindows.monthly(DEFAULT_END, 5)
+    _, reports = revisions.incremental_report(spark, folder, t.organizations, inventory)
+    rep = spark.read.parquet(reports)
+    rep = rep.orderBy("w", "name_key", "space_name").select("w", *report_ops.REPORT_COLUMNS)
+    return with_window_bounds(rep, wins)
+
+
+def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events that arrived more than an hour behind the event time already seen."""
+    return _read_or_empty(spark, late.late_events(spark, folder), late.LATE_SCHEMA)

@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gbhours.session import materialize
+from gbhours.sources.versioned import read_pointer, write_pointer
 from gbhours.sources.dumps import KINDS, dump_violations, kind_of, loadable, parse_lines
 
 TARGET_TABLES = tuple(KINDS)
-POINTER = "CURRENT"
 
 
 @dataclass
@@ -37,41 +37,9 @@ class LoadResult:
     version: str | None
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-
 def current_version(spark: SparkSession, target: str) -> str | None:
     """The version folder the target's pointer names, or None before the first load."""
-    fs, _, jvm = _fs(spark, target)
-    pointer = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/{POINTER}")
-    if not fs.exists(pointer):
-        return None
-    stream = fs.open(pointer)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine().strip()
-    finally:
-        stream.close()
-
-
-def _switch_pointer(spark: SparkSession, target: str, version: str) -> None:
-    fs, _, jvm = _fs(spark, target)
-    Path = jvm.org.apache.hadoop.fs.Path
-    tmp = Path(f"{target.rstrip('/')}/_{POINTER}.{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(version.encode("utf-8")))
-    finally:
-        out.close()
-    final = Path(f"{target.rstrip('/')}/{POINTER}")
-    # Rename with overwrite replaces the pointer in one step.
-    ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(final.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    ctx.rename(tmp, final, opts)
+    return read_pointer(spark, target)
 
 
 def read_loaded(spark: SparkSession, target: str, table: str) -> DataFrame:
@@ -119,7 +87,7 @@ def load_environments(spark: SparkSession, lines: DataFrame, target: str) -> Loa
                 writer = rows.write.mode("error").partitionBy("event_date")
             writer.parquet(f"{base}/{table}")
             loaded[table] = spark.read.parquet(f"{base}/{table}").count()
-        _switch_pointer(spark, target, version)
+        write_pointer(spark, target, version)
     counts = spark.createDataFrame(list(loaded.items()), "table_name string, loaded bigint")
     summary = stats.join(counts, "table_name").select(
         "table_name",

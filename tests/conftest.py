@@ -47,5 +47,6 @@ def spark():
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.conf.set("spark.gbhours.output.dir", os.path.join(scratch, "output"))
+    session.conf.set("spark.gbhours.state.dir", os.path.join(scratch, "streams"))
     yield session
     session.stop()
