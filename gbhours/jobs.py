@@ -13,16 +13,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gbhours.operators import activity, audit, intervals
+from gbhours.operators import activity, approx, audit, families, intervals
 from gbhours.operators import events as ev_ops
 from gbhours.operators import inventory as inv_ops
 from gbhours.operators import ledger as ledger_ops
 from gbhours.operators import report as report_ops
 from gbhours.operators.window import DEFAULT_END, DEFAULT_WINDOW, BillingWindows, report_window as window_counts
-from gbhours.plans import environments
+from gbhours.plans import environments, trends
 from gbhours.plans.billing import BillingPlan, single, with_window_bounds
 from gbhours.sources import dumps, loader
-from gbhours.session import output_dir
+from gbhours.session import materialize, output_dir
 from gbhours.sources.tables import EVENT_SCHEMA, Tables
 from gbhours.streaming import ingest, late, revisions, state
 
@@ -372,3 +372,46 @@ def stream_incremental_report(spark: SparkSession, folder: str) -> DataFrame:
 def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Events that arrived more than an hour behind the event time already seen."""
     return _read_or_empty(spark, late.late_events(spark, folder), late.LATE_SCHEMA)
+
+
+# ---- usage history ---------------------------------------------------------------------
+
+
+def _daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    inventory = inv_ops.build_inventory(t.processes, t.apps, t.spaces, t.organizations)
+    return trends.daily_org_totals(trends.daily_plan(t.events, t.organizations, inventory))
+
+
+def forecast_org_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Two weeks of daily GB-hours per org, forecast from the history up to the end of February 2026."""
+    return trends.forecast_org_usage(materialize(_daily_totals(spark, folder), "daily-org-totals"))
+
+
+def usage_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Org-days whose usage departs sharply from the org's preceding four weeks."""
+    return trends.usage_anomalies(materialize(_daily_totals(spark, folder), "daily-org-totals"))
+
+
+# ---- approximate summaries and package families ----------------------------------------
+
+
+def approx_distinct_apps(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_apps(Tables(spark, folder).events)
+
+
+def approx_memory_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_memory_percentiles(Tables(spark, folder).events)
+
+
+def approx_heavy_apps(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.heavy_apps(Tables(spark, folder).events)
+
+
+def package_families(spark: SparkSession, folder: str) -> DataFrame:
+    return families.package_families(Tables(spark, folder).events)
+
+
+def family_usage(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
+    plan = _plan(spark, folder, wins)
+    return families.family_usage(single(plan.app_gb_hours), families.package_families(plan.events))
