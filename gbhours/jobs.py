@@ -19,7 +19,7 @@ from gbhours.operators import inventory as inv_ops
 from gbhours.operators import ledger as ledger_ops
 from gbhours.operators import report as report_ops
 from gbhours.operators.window import DEFAULT_END, DEFAULT_WINDOW, BillingWindows, report_window as window_counts
-from gbhours.plans import environments, trends
+from gbhours.plans import environments, report_run, trends
 from gbhours.plans.billing import BillingPlan, single, with_window_bounds
 from gbhours.sources import dumps, loader
 from gbhours.session import materialize, output_dir
@@ -103,12 +103,15 @@ def space_totals(spark: SparkSession, folder: str, wins: BillingWindows | None =
 
 
 def usage_report(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
-    """The chargeback report for one window, in report order."""
-    rep = report_ops.sort_report(_plan(spark, folder, wins).usage_report)
+    """The chargeback report for one window, in report order; refuses tables that fail the load checks."""
+    plan = _plan(spark, folder, wins)
+    report_run.check_loaded_tables(plan.events, plan.orgs)
+    rep = report_ops.sort_report(plan.usage_report)
     return rep.select(*report_ops.REPORT_COLUMNS)
 
 
 def report_csv_lines(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
+    """The lines of the report file (header first)."""
     return report_ops.report_csv_lines(_plan(spark, folder, wins).report_wide)
 
 
@@ -415,3 +418,18 @@ def package_families(spark: SparkSession, folder: str) -> DataFrame:
 def family_usage(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
     plan = _plan(spark, folder, wins)
     return families.family_usage(single(plan.app_gb_hours), families.package_families(plan.events))
+
+
+# ---- complete runs with stored outputs ---------------------------------------------------
+
+
+def report_stages(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
+    """Store and register every stage of a report run; returns the row count of each stage."""
+    return report_run.store_stages(_plan(spark, folder, wins), output_dir(spark, "report_stages"))
+
+
+def write_report_csv(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> str:
+    """Write the report file for the window; returns its path."""
+    path = output_dir(spark, "report.csv")
+    report_run.write_single_text_file(report_csv_lines(spark, folder, wins), path)
+    return path
