@@ -80,7 +80,7 @@ def deciding_events(events: DataFrame, wins: BillingWindows) -> DataFrame:
     ]
     if k >= 2:
         kinds.append(tag((b >= 2) & pv, AFTER, key))
-    tagged = ev.select("*", F.explode(F.filter(F.array(*kinds), lambda x: x.isNotNull())).alias("t"))
+    tagged = ev.select("*", F.explode(F.array(*kinds)).alias("t")).where(F.col("t").isNotNull())
     tagged = tagged.select(*CANDIDATE_COLUMNS, "b", F.col("t.kind").alias("kind"), F.col("t.key").alias("key"))
     order = Window.partitionBy("app_guid", "b", "kind").orderBy("key")
     return tagged.withColumn("r", F.rank().over(order)).where(F.col("r") == 1).drop("r", "key")

@@ -44,6 +44,16 @@ def org_keys(orgs: DataFrame) -> DataFrame:
     return orgs.select(F.col("guid").alias("org_guid"), F.lower("name").alias("name_key"))
 
 
+def named_orgs(orgs: DataFrame) -> DataFrame:
+    """Each org guid with its name key and the spelling shown for that key (all orgs considered)."""
+    key = F.lower("name")
+    return orgs.select(
+        F.col("guid").alias("org_guid"),
+        key.alias("name_key"),
+        F.min("name").over(Window.partitionBy(key)).alias("org_name"),
+    )
+
+
 def tier_usage(mb_seconds: DataFrame, orgs: DataFrame) -> DataFrame:
     """GB-hours per window, org name, space name and tier, rounded half away from zero.
 
@@ -51,10 +61,9 @@ def tier_usage(mb_seconds: DataFrame, orgs: DataFrame) -> DataFrame:
     Columns: w, name_key, org_name, space_name, tier, total_gb_hours.
     """
     per_org = mb_seconds.groupBy("w", "org_guid", "space_name", "tier").agg(F.sum("mb_seconds").alias("mb"))
-    named = per_org.join(org_keys(orgs), on="org_guid", how="inner")
-    grouped = named.groupBy("w", "name_key", "space_name", "tier").agg(F.sum("mb").alias("mb"))
-    names = org_display_names(orgs).select("name_key", "org_name")
-    return grouped.join(names, on="name_key", how="inner").select(
+    named = per_org.join(named_orgs(orgs), on="org_guid", how="inner")
+    grouped = named.groupBy("w", "name_key", "org_name", "space_name", "tier").agg(F.sum("mb").alias("mb"))
+    return grouped.select(
         "w", "name_key", "org_name", "space_name", "tier", round_gb_hours(F.col("mb")).alias("total_gb_hours")
     )
 
