@@ -17,6 +17,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Inferring constraints through many aliased expressions (the dump
+    # parsers type two dozen fields per line) grows exponentially in the
+    # optimizer; the inferred filters are not needed anywhere here.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 OUTPUT_DIR_CONF = "spark.gbhours.output.dir"
