@@ -41,36 +41,56 @@ def daily_plan(events, orgs, inventory, first: date = HISTORY_START, last: date
     return BillingPlan(events, orgs, inventory, BillingWindows.daily(first, last + timedelta(days=1)))
 
 
+# Level forecasters compared by backtest: the last value, means of the
+# last few days, and simple exponential smoothing.
+MEAN_DAYS = (3, 7, 28)
+SMOOTHING = (0.2, 0.5)
+
+
+def level_candidates(totals: DataFrame, cut: date) -> DataFrame:
+    """Per org and forecaster, the level forecast from the days up to ``cut``: (org_name, model, level)."""
+    hist = totals.where(F.col("day") <= F.lit(cut)).withColumn("age", F.datediff(F.lit(cut), F.col("day")))
+    first = hist.groupBy("org_name").agg(F.max("age").alias("span"))
+    hist = hist.join(first, "org_name")
+    aggs = [F.max(F.when(F.col("age") == 0, F.col("gb_hours"))).alias("last")]
+    for n in MEAN_DAYS:
+        aggs.append(F.avg(F.when(F.col("age") < n, F.col("gb_hours"))).alias(f"mean{n}"))
+    for a in SMOOTHING:
+        # Smoothed level after the last day: weight a(1-a)^age, the oldest day keeps (1-a)^span.
+        weight = F.when(F.col("age") == F.col("span"), F.pow(F.lit(1 - a), F.col("age"))).otherwise(
+            F.lit(a) * F.pow(F.lit(1 - a), F.col("age"))
+        )
+        aggs.append(F.sum(F.col("gb_hours") * weight).alias(f"ses{int(a * 10)}"))
+    wide = hist.groupBy("org_name").agg(*aggs)
+    names = ["last", *[f"mean{n}" for n in MEAN_DAYS], *[f"ses{int(a * 10)}" for a in SMOOTHING]]
+    stacked = F.expr(f"stack({len(names)}, " + ", ".join(f"'{n}', `{n}`" for n in names) + ") as (model, level)")
+    return wide.select("org_name", stacked)
+
+
 def forecast_org_usage(
-    totals: DataFrame, train_end: date = TRAIN_END, horizon_end: date = HORIZON_END, level_days: int = 28, weeks: int = 4
+    totals: DataFrame, train_end: date = TRAIN_END, horizon_end: date = HORIZON_END, backtest_days: int = 14
 ) -> DataFrame:
     """Daily GB-hours per org for the days after ``train_end`` up to ``horizon_end``.
 
-    The forecast blends the org's mean over its last ``level_days`` training
-    days with the mean of its last ``weeks`` training days on the same
-    weekday, so a weekly pattern is kept without chasing single-day noise.
-    Only orgs with usage in training are forecast.
+    Each forecaster predicts a constant level.  The one used is chosen by
+    backtest: every forecaster predicts the last ``backtest_days`` training
+    days from the days before them, and the one with the lowest mean
+    absolute error over all orgs wins.  Only orgs with usage in training
+    are forecast, and only training days are read.
     """
     train = totals.where(F.col("day") <= F.lit(train_end))
     active = train.groupBy("org_name").agg(F.sum("gb_hours").alias("s")).where(F.col("s") != 0).select("org_name")
-    level = (
-        train.where(F.col("day") > F.lit(train_end - timedelta(days=level_days)))
-        .groupBy("org_name")
-        .agg(F.avg("gb_hours").alias("level"))
-    )
-    by_weekday = Window.partitionBy("org_name", "dow").orderBy(F.col("day").desc())
-    weekly = (
-        train.withColumn("dow", F.dayofweek("day"))
-        .withColumn("k", F.row_number().over(by_weekday))
-        .where(F.col("k") <= weeks)
-        .groupBy("org_name", "dow")
-        .agg(F.avg("gb_hours").alias("weekday"))
-    )
+    cut = train_end - timedelta(days=backtest_days)
+    held_out = train.where(F.col("day") > F.lit(cut)).join(active, "org_name", "left_semi")
+    scored = level_candidates(train, cut).join(held_out, "org_name")
+    errors = scored.groupBy("model").agg(F.avg(F.abs(F.col("level") - F.col("gb_hours"))).alias("mae"))
+    best = errors.orderBy("mae", "model").first()
+    model = best["model"] if best else "last"
+    levels = level_candidates(train, train_end).where(F.col("model") == model).join(active, "org_name", "left_semi")
     days = F.sequence(F.lit(train_end + timedelta(days=1)), F.lit(horizon_end), F.expr("INTERVAL 1 DAY"))
-    target = active.select("org_name", F.explode(days).alias("day")).withColumn("dow", F.dayofweek("day"))
-    joined = target.join(level, "org_name", "left").join(weekly, ["org_name", "dow"], "left")
-    pred = 0.5 * F.coalesce("level", F.lit(0.0)) + 0.5 * F.coalesce("weekday", "level", F.lit(0.0))
-    return joined.select("org_name", "day", pred.alias("predicted_gb_hours"))
+    return levels.select(
+        "org_name", F.explode(days).alias("day"), F.coalesce(F.col("level"), F.lit(0.0)).alias("predicted_gb_hours")
+    )
 
 
 def usage_anomalies(totals: DataFrame, history_days: int = 28, min_history: int = 14, threshold: float = 3.0) -> DataFrame:
