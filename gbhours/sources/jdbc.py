@@ -1,0 +1,37 @@
+"""Extracting tables from the platform's operational database over JDBC."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def extract_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    columns: list[str],
+    partition_column: str | None = None,
+    lower: int | None = None,
+    upper: int | None = None,
+    partitions: int | None = None,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Read ``columns`` of ``table``; with a numeric ``partition_column`` the read is split over executors.
+
+    Separate partitions are separate queries, so the source should be a
+    quiet replica or a snapshot for the extract to be consistent.
+    """
+    props = dict(properties or {})
+    if partition_column:
+        df = spark.read.jdbc(
+            url,
+            table,
+            column=partition_column,
+            lowerBound=lower,
+            upperBound=upper,
+            numPartitions=partitions,
+            properties=props,
+        )
+    else:
+        df = spark.read.jdbc(url, table, properties=props)
+    return df.select(*columns)
