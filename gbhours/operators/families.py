@@ -52,8 +52,9 @@ def family_usage(gb_hours: DataFrame, families: DataFrame) -> DataFrame:
     )
 
 
-PACKAGE_FAMILIES_SQL = """
-WITH RECURSIVE links AS (
+# Reference SQL (DuckDB): components by recursive reachability, used by the tests.
+FAMILY_CTES = """
+links AS (
     SELECT DISTINCT app_guid, package_guid FROM app_usage_events WHERE package_guid IS NOT NULL
 ),
 pairs AS (
@@ -64,12 +65,14 @@ reach(a, b) AS (
     UNION
     SELECT r.a, p.b FROM reach r JOIN pairs p ON r.b = p.a
 ),
-apps AS (SELECT DISTINCT app_guid FROM app_usage_events),
+log_apps AS (SELECT DISTINCT app_guid FROM app_usage_events),
 fam AS (
-    SELECT apps.app_guid, coalesce(min(r.b), apps.app_guid) AS family
-    FROM apps LEFT JOIN reach r ON r.a = apps.app_guid GROUP BY apps.app_guid
+    SELECT log_apps.app_guid, least(coalesce(min(r.b), log_apps.app_guid), log_apps.app_guid) AS family
+    FROM log_apps LEFT JOIN reach r ON r.a = log_apps.app_guid GROUP BY log_apps.app_guid
 )
-SELECT app_guid, least(family, app_guid) AS family,
-       count(*) OVER (PARTITION BY least(family, app_guid)) AS family_size
-FROM fam
+"""
+
+PACKAGE_FAMILIES_SQL = f"""
+WITH RECURSIVE {FAMILY_CTES.strip()}
+SELECT app_guid, family, count(*) OVER (PARTITION BY family) AS family_size FROM fam
 """
