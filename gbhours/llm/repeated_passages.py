@@ -12,7 +12,7 @@ Runs travel between tasks in packed columns, not as rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +51,7 @@ def chosen_runs(hashes: np.ndarray, starts: np.ndarray, window: int, size: int)
     return best[starts], run
 
 
-def _open_windows(hashes: np.ndarray, borders: np.ndarray, window: int, size: int, repeated: np.ndarray | None) -> np.ndarray:
+def open_windows(hashes: np.ndarray, borders: np.ndarray, window: int, size: int, repeated: np.ndarray | None) -> np.ndarray:
     """Starts of the windows whose run of ``size`` words is among the repeated ones; without these, of all windows."""
     starts = windows_of(borders, window)
     if repeated is None:
@@ -61,15 +61,23 @@ def _open_windows(hashes: np.ndarray, borders: np.ndarray, window: int, size: in
     return starts[known[chosen_runs(hashes, starts, window, size)[0]]]
 
 
-def _places(column: pa.Array, first: int, last: int, borders: np.ndarray) -> np.ndarray:
+def packed_places(column: pa.Array, first: int, last: int, borders: np.ndarray) -> np.ndarray:
     """The packed places of some texts, moved to where these begin."""
     packed = [np.frombuffer(x or b"", np.int32).astype(np.int64) + b for x, b in zip(column[first:last].to_pylist(), borders, strict=False)]
     return np.concatenate(packed) if packed else np.zeros(0, np.int64)
 
 
-def _run_rows(texts: DataFrame, window: int, before: int | None, size: int, parts: int) -> DataFrame:
+def word_units(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, and the borders of the texts among them."""
+    hashes, _, _, texts_at = words_of(data, borders)
+    return hashes, texts_at
+
+
+def run_rows(texts: DataFrame, window: int, before: int | None, size: int, parts: int, units: Callable = word_units) -> DataFrame:
     """Packed runs of every open window: (part, known, hashes, keys, places).
 
+    ``units`` cuts texts into what windows and runs consist of.
+
     Runs that occur twice in a batch are known to repeat.  They go on to any
     part, and only one unnamed copy goes where their hash is counted: so a
     passage in a third of all texts burdens no part.
@@ -78,9 +86,9 @@ def _run_rows(texts: DataFrame, window: int, before: int | None, size: int, part
         for batch in batches:
             keys = batch.column(0).to_numpy()
             for first, last, data, borders in text_bytes(batch.column(1)):
-                hashes, _, _, texts_at = words_of(data, borders)
-                repeated = None if before is None else _places(batch.column(2), first, last, texts_at)
-                starts = _open_windows(hashes, texts_at, window, before or 0, repeated)
+                hashes, texts_at = units(data, borders)
+                repeated = None if before is None else packed_places(batch.column(2), first, last, texts_at)
+                starts = open_windows(hashes, texts_at, window, before or 0, repeated)
                 at, run = chosen_runs(hashes, starts, window, size)
                 at = np.unique(at)
                 values, column, count = np.unique(run[at], return_inverse=True, return_counts=True)
@@ -98,7 +106,7 @@ def _run_rows(texts: DataFrame, window: int, before: int | None, size: int, part
                     found, cut = np.unique(part[order], return_index=True)
                     for number, rows_of in zip(found.tolist(), np.split(order, cut[1:]), strict=False):
                         rows.append((number, flag, b"" if flag else h[rows_of].tobytes(), k[rows_of].tobytes(), p[rows_of].tobytes()))
-                yield _batch(rows, _RUNS)
+                yield packed_batch(rows, _RUNS)
 
     return texts.mapInArrow(packed, "part long, known boolean, hashes binary, keys binary, places binary")
 
@@ -108,43 +116,49 @@ _KEYED = pa.schema([("part", pa.int64()), ("keys", pa.binary()), ("places", pa.b
 _PLACES = pa.schema([("key", pa.int64()), ("places", pa.binary())])
 
 
-def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+def packed_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     columns = zip(*rows, strict=True) if rows else [[] for _ in schema]
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
 
-def _joined(rows: pa.Table, name: str, kind: type) -> np.ndarray:
+def unpacked(rows: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
 
 
-def repeated_places(run_rows: DataFrame, parts: int) -> DataFrame:
+def repeated_places(packed_runs: DataFrame, parts: int) -> DataFrame:
     """(key, places): where each text holds runs that occur more than once."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in runs(batches, 1):
             known = rows.filter(rows["known"])
             rows = rows.filter(pc.invert(rows["known"]))
-            hashes, keys, places = _joined(rows, "hashes", np.uint64), _joined(rows, "keys", np.int64), _joined(rows, "places", np.int32)
+            hashes, keys, places = unpacked(rows, "hashes", np.uint64), unpacked(rows, "keys", np.int64), unpacked(rows, "places", np.int32)
             _, column, count = np.unique(np.concatenate([hashes, hashes[places < 0]]), return_inverse=True, return_counts=True)
             again = (count[column[: len(hashes)]] > 1) & (places >= 0)
-            keys = np.concatenate([keys[again], _joined(known, "keys", np.int64)])
-            places = np.concatenate([places[again], _joined(known, "places", np.int32)])
+            keys = np.concatenate([keys[again], unpacked(known, "keys", np.int64)])
+            places = np.concatenate([places[again], unpacked(known, "places", np.int32)])
             part = keys.astype(np.uint64) % np.uint64(parts)
             order = np.argsort(part, kind="stable")
             found, cut = np.unique(part[order], return_index=True)
             split = np.split(order, cut[1:])
-            yield _batch([(n, keys[x].tobytes(), places[x].tobytes()) for n, x in zip(found.tolist(), split, strict=False)], _KEYED)
+            yield packed_batch([(n, keys[x].tobytes(), places[x].tobytes()) for n, x in zip(found.tolist(), split, strict=False)], _KEYED)
 
     def by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in runs(batches, 1):
-            keys, places = _joined(rows, "keys", np.int64), _joined(rows, "places", np.int32)
+            keys, places = unpacked(rows, "keys", np.int64), unpacked(rows, "places", np.int32)
             order = np.lexsort((places, keys))
             found, cut = np.unique(keys[order], return_index=True)
-            yield _batch([(k, p.tobytes()) for k, p in zip(found.tolist(), np.split(places[order], cut[1:]), strict=False)], _PLACES)
+            yield packed_batch([(k, p.tobytes()) for k, p in zip(found.tolist(), np.split(places[order], cut[1:]), strict=False)], _PLACES)
 
-    keyed = run_rows.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(counted, "part long, keys binary, places binary")
+    keyed = packed_runs.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(counted, "part long, keys binary, places binary")
     return keyed.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(by_text, "key long, places binary")
 
 
+def part_count(documents: DataFrame) -> int:
+    """Shuffle partitions for packed runs: enough for the text, and no fewer than the session asks for."""
+    total = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    return max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // PART_BYTES))
+
+
 def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """(doc_id, n_words, n_removed, text): each document without its repeated windows.
 
@@ -156,15 +170,13 @@ def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     share_package(documents.sparkSession)
     # Equal rows share a key and so each other's places, which are the same.
     texts = documents.select(F.xxhash64("doc_id", "text").alias("key"), "text", "doc_id")
-    total = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    shuffled = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(shuffled, -(-total // PART_BYTES))
+    parts = part_count(documents)
     places, before = None, None
     for size in levels(window):
         source = texts.select("key", "text")
         if places is not None:
             source = texts.join(places.hint("shuffle_hash"), "key").select("key", "text", "places")
-        places = repeated_places(_run_rows(source, window, before, size, parts), parts)
+        places = repeated_places(run_rows(source, window, before, size, parts), parts)
         before = size
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +184,7 @@ def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
             for first, last, data, borders in text_bytes(batch.column(1)):
                 _, starts, stops, texts_at = words_of(data, borders)
                 gone = np.zeros(len(starts) + 1, np.int64)
-                at = _places(batch.column(2), first, last, texts_at)
+                at = packed_places(batch.column(2), first, last, texts_at)
                 np.add.at(gone, at, 1)
                 np.add.at(gone, at + window, -1)
                 keep = np.cumsum(gone[:-1]) == 0
