@@ -163,7 +163,7 @@ def confirmed_links(documents: DataFrame, groups: DataFrame) -> DataFrame:
         found = compared(held)
         yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-    texts = documents.select("doc_id", "text").join(placed, "doc_id").select("doc_id", "component", "blocks", "block", "text")
+    texts = documents.select("doc_id", "text").join(placed.hint("shuffle_hash"), "doc_id").select("doc_id", "component", "blocks", "block", "text")
     full = texts.mapInArrow(sets, "doc_id long, component long, blocks int, block int, shingles binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     met = full.select("component", "block", other, "doc_id", "shingles").select(

@@ -175,7 +175,8 @@ def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     for size in levels(window):
         source = texts.select("key", "text")
         if places is not None:
-            source = texts.join(places.hint("shuffle_hash"), "key").select("key", "text", "places")
+            # All joins need the same columns, doc_id too, so Spark shuffles the texts once.
+            source = texts.join(places.hint("shuffle_hash"), "key").select("key", "text", "places", "doc_id")
         places = repeated_places(run_rows(source, window, before, size, parts), parts)
         before = size
 

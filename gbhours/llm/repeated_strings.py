@@ -150,12 +150,13 @@ def without_earlier_strings(documents: DataFrame, window: int = WINDOW) -> DataF
     each other.  A null doc_id counts as the smallest.
     """
     share_package(documents.sparkSession)
-    rank = F.coalesce("doc_id", F.lit(-(1 << 63)).cast("long")).alias("rank")
-    texts = documents.select(F.xxhash64("doc_id", "text").alias("key"), "text", "doc_id", rank)
+    # Both joins need the same columns, so Spark shuffles the texts once.
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("key"), "text", "doc_id")
+    rank = F.coalesce("doc_id", F.lit(-(1 << 63)).cast("long")).alias("doc_id")
     parts = part_count(documents)
     seeds = run_rows(texts.select("key", "text"), window, None, SEED, parts, byte_units)
     near = texts.join(repeated_places(seeds, parts).hint("shuffle_hash"), "key")
-    spans = repeated_spans(near.select(F.col("rank").alias("doc_id"), "key", "text", "places"), window, parts)
+    spans = repeated_spans(near.select(rank, "key", "text", "places"), window, parts)
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -37,6 +37,8 @@ IDENTITY_TERMS = (
     ("old", "young", "elderly", "teenage"), ("blind", "deaf", "disabled"),
 )
 
+GROUPS = frozenset(term for line in IDENTITY_TERMS for term in line)
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -48,6 +50,7 @@ class Classifier:
     def score(self, text: str | None) -> float:
         words = set(WORD.findall((text or "").lower()))
         found = self.weights.keys() & words
+        words -= GROUPS  # their stems would bring the group back in
         for size in STEMS:
             found |= self.weights.keys() & {f"{stem}*" for stem in {word[:size] for word in words if len(word) > size}}
         logit = self.offset + sum(self.weights[word] for word in sorted(found))
@@ -85,7 +88,7 @@ def train(labelled: DataFrame) -> Classifier:
     words = F.array_distinct(F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"(?U)\W+"), ""))
 
     def stems(size: int) -> Column:
-        longer = F.filter("words", lambda word: F.length(word) > size)
+        longer = F.filter("words", lambda word: (F.length(word) > size) & ~word.isin(*GROUPS))
         return F.transform(longer, lambda word: F.concat(F.substring(word, 1, size), F.lit("*")))
 
     known = labelled.where("toxic IS NOT NULL").select(words.alias("words"), "toxic")
