@@ -1,34 +1 @@
-"""Column expressions shared by the billing operators.
-
-Everything here returns a :class:`pyspark.sql.Column` built from
-``pyspark.sql.functions``, so the expressions stay inside whole-stage
-code generation and never leave the JVM.
-"""
-
-from gbhours.functions.billing import (
-    BILLABLE_STATES,
-    MB_SECONDS_PER_GB_HOUR,
-    TIER_LABELS,
-    gb_hours_double,
-    is_billable,
-    micros_since_epoch,
-    ntz,
-    round_gb_hours,
-    tier_of,
-    whole_seconds_between,
-    zero_if_stopped,
-)
-
-__all__ = [
-    "BILLABLE_STATES",
-    "MB_SECONDS_PER_GB_HOUR",
-    "TIER_LABELS",
-    "gb_hours_double",
-    "is_billable",
-    "micros_since_epoch",
-    "ntz",
-    "round_gb_hours",
-    "tier_of",
-    "whole_seconds_between",
-    "zero_if_stopped",
-]
+"""Column expressions of the billing rules."""

@@ -41,14 +41,21 @@ def zero_if_stopped(state: str, count: str) -> Column:
     return F.when(F.col(state) == "STOPPED", F.lit(0)).otherwise(F.col(count))
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from start to end, both TIMESTAMP_NTZ; the session's time zone plays no part."""
+    gap = end - start
+    minutes = (F.extract(F.lit("DAY"), gap) * 24 + F.extract(F.lit("HOUR"), gap)) * 60 + F.extract(F.lit("MINUTE"), gap)
+    return minutes.cast("bigint") * 60_000_000 + (F.extract(F.lit("SECOND"), gap) * 1_000_000).cast("bigint")
+
+
 def whole_seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from start to end, rounded down for end >= start."""
-    return F.timestamp_diff("SECOND", start, end)
+    return F.floor(micros_between(start, end) / 1_000_000).cast("bigint")
 
 
 def micros_since_epoch(ts: Column) -> Column:
     """Microseconds since 1970-01-01 for a TIMESTAMP_NTZ column."""
-    return F.timestamp_diff("MICROSECOND", ntz(EPOCH), ts)
+    return micros_between(ntz(EPOCH), ts)
 
 
 def tier_of(memory: Column | str) -> Column:

@@ -331,10 +331,11 @@ def environment_reports(spark: SparkSession, folder: str, wins: BillingWindows |
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception:
+    """A stream's table, empty only if no batch has written it yet; anything else that is wrong with it raises."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).drop("batch_id")
 
 
 def stream_ingest_dumps(spark: SparkSession, folder: str) -> DataFrame:

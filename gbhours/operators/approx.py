@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 PERCENTILES = (0.5, 0.9, 0.99)
 
 
-def approx_distinct_apps(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct apps per org and calendar month (typical relative error ``rsd``)."""
+def approx_distinct_apps(events: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Estimated distinct apps per org and calendar month (a sketch of 2**``sketch_bits`` slots; nearly exact for small counts)."""
     month = F.trunc(F.to_date("created_at"), "month").alias("month")
     return events.groupBy("org_guid", month).agg(
-        F.approx_count_distinct("app_guid", rsd).cast("double").alias("apps_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("app_guid", F.lit(sketch_bits))).cast("double").alias("apps_estimate")
     )
 
 

@@ -1,13 +1,7 @@
 """Package families: apps connected through shared deployed packages.
 
 Two apps are linked when the same package guid appears on events of
-both; families are the connected components.  Components are found by
-alternating minimum-label propagation over the bipartite app-package
-graph: packages take the least label of their apps, apps the least label
-of their packages, until no label changes.  Each round is two grouped
-aggregates (partial aggregation keeps a widely shared package cheap), and
-the labels are written to the shared checkpoint folder every round so a
-long chain of rounds never builds an unbounded lineage.
+both; families are the connected components.
 """
 
 from __future__ import annotations
@@ -15,30 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gbhours.session import materialize
+from gbhours.operators.components import connected_components
 
 
 def app_package_links(events: DataFrame) -> DataFrame:
     return events.where(F.col("package_guid").isNotNull()).select("app_guid", "package_guid").distinct()
 
 
-def package_families(events: DataFrame, max_rounds: int = 100) -> DataFrame:
+def package_families(events: DataFrame) -> DataFrame:
     """One row per app of the log: its family (least app guid of its component) and family size."""
-    links = materialize(app_package_links(events), "package-links")
-    labels = materialize(events.select("app_guid").distinct().withColumn("label", F.col("app_guid")), "family-labels")
-    for _ in range(max_rounds):
-        pkg = links.join(labels, "app_guid").groupBy("package_guid").agg(F.min("label").alias("label"))
-        via = links.join(pkg, "package_guid").groupBy("app_guid").agg(F.min("label").alias("via"))
-        step = labels.join(via, "app_guid", "left").select(
-            "app_guid", F.least(F.col("label"), F.coalesce(F.col("via"), F.col("label"))).alias("label"),
-            (F.col("via") < F.col("label")).alias("moved"),
-        )
-        step = materialize(step, "family-labels")
-        labels = step.select("app_guid", "label")
-        if step.where(F.col("moved")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"package families did not converge in {max_rounds} rounds")
+    links = app_package_links(events)
+    # A widely shared package links each of its apps to the first, not to each other.
+    hubs = links.groupBy("package_guid").agg(F.min("app_guid").alias("hub"))
+    found = connected_components(links.join(hubs, "package_guid"), "app_guid", "hub")
+    apps = events.select("app_guid").distinct().join(found, F.col("app_guid") == F.col("node"), "left")
+    labels = apps.select("app_guid", F.coalesce("component", "app_guid").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("family_size"))
     return labels.join(sizes, "label").select("app_guid", F.col("label").alias("family"), "family_size")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gbhours.functions.billing import is_billable, ntz
+from gbhours.functions.billing import micros_between, is_billable, ntz
 from gbhours.operators.timeline import running_total, with_neighbour
 from gbhours.operators.window import BillingWindows
 
@@ -53,7 +53,7 @@ def app_uptime(intervals: DataFrame, wins: BillingWindows) -> DataFrame:
     inside = intervals.where(_overlaps(wins))
     start = F.greatest(F.col("valid_from"), ntz(wins.t_start))
     end = F.least(F.coalesce(F.col("valid_to"), ntz(wins.t_end)), ntz(wins.t_end))
-    seconds = F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(1e6)
+    seconds = micros_between(start, end).cast("double") / F.lit(1e6)
     interval = float(int((wins.t_end - wins.t_start).total_seconds() // 1))
     per_app = inside.groupBy("app_guid").agg(
         F.coalesce(F.sum(F.when(F.col("allocated_mb") > 0, seconds)), F.lit(0.0)).alias("running_seconds")

@@ -29,7 +29,7 @@ DEFAULT_END = datetime(2026, 3, 15)
 class Length:
     """A calendar interval: months first, then days, then seconds."""
 
-    months: int = 1
+    months: int = 0
     days: int = 0
     seconds: float = 0.0
 
@@ -80,7 +80,7 @@ class BillingWindows:
     ) -> "BillingWindows":
         """One window ending at ``end`` (default: the 15th of ``now``'s month)."""
         t_end = end if end is not None else default_end(now or utc_now())
-        return cls.single(subtract(t_end, length or Length()), t_end)
+        return cls.single(subtract(t_end, length or Length(months=1)), t_end)
 
     @classmethod
     def monthly(cls, last_end: datetime = DEFAULT_END, count: int = 5) -> "BillingWindows":
