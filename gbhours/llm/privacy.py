@@ -84,7 +84,7 @@ def base_spans(documents: DataFrame) -> DataFrame:
     text = F.col("text")
     found = F.concat(*[F.coalesce(_matches(text, F.lit(p), F.lit(k), F.lit(HINTS[k])), F.array()) for k, p in BASE.items()])
     matches = documents.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(found).alias("at", "m"))
-    placed = _located(matches.select("doc_id", "version", "at", F.lit("").alias("source"), "m.*"))
+    placed = _located(matches.select("doc_id", "version", "at", F.lit("").alias("source"), "m.*").distinct())
     return placed.where(_valid(F.col("kind"), F.col("value"))).drop("at", "source")
 
 
@@ -121,12 +121,12 @@ def revealing_terms(documents: DataFrame, spans: DataFrame, disclosure: float, s
 def term_spans(documents: DataFrame, spans: DataFrame, terms: DataFrame) -> DataFrame:
     """Where the revealing terms of a document's own values stand in it."""
     wanted = spans.join(terms, "value").select("doc_id", "version", "term").distinct()
-    texts = documents.select("doc_id", F.xxhash64("text").alias("version"), "text").distinct()
+    texts = documents.select("doc_id", F.xxhash64("text").alias("version"), "text")
     pattern = F.concat(F.lit(r"(?<!\S)"), F.col("term"), F.lit(r"(?!\S)"))
     found = wanted.join(texts, ["doc_id", "version"]).select(
         "doc_id", "version", F.col("term").alias("source"), F.posexplode(_matches(F.col("text"), pattern, F.lit(TERM), pattern)).alias("at", "m")
     )
-    return _located(found.select("doc_id", "version", "source", "at", "m.*")).select(
+    return _located(found.select("doc_id", "version", "source", "at", "m.*").distinct()).select(
         "doc_id", "version", "kind", "start", "stop"
     )
 

@@ -130,7 +130,7 @@ def test_personal_data_and_terms_that_reveal_it(spark):
     # Made up for this test; none of it belongs to anyone.
     rows = [(1, "write to joe@mail.example_x@y.org or 1.2.3.400 5.6.7.8.9"), (2, None), (3, ""), (4, "card 4111 1111 1111 1111, +1 (555) 010-9999")]
     rows += [(k, f"{w} Zanzibarian ann@example.org {w}") for k, w in enumerate(("red", "blue", "green"), 10)]
-    rows += [(k, "plain words only") for k in range(20, 60)]
+    rows += [(k, "plain words only") for k in range(20, 60)] + [rows[0]]  # one row repeated
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     redacted = {r.doc_id: r.text for r in privacy.redact(documents).collect()}
     assert redacted[1] == "write to [EMAIL][EMAIL] or 1.2.3.400 [IP].9"
