@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gbhours.operators import activity, approx, audit, families, intervals
+from gbhours.operators import activity, approx, audit, families, intervals, reconciliation
 from gbhours.operators import events as ev_ops
 from gbhours.operators import inventory as inv_ops
 from gbhours.operators import ledger as ledger_ops
@@ -103,16 +103,25 @@ def space_totals(spark: SparkSession, folder: str, wins: BillingWindows | None =
 
 
 def usage_report(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
-    """The chargeback report for one window, in report order; refuses tables that fail the load checks."""
+    """The chargeback report for one window, in report order; refuses tables that fail the load checks.
+
+    Also writes the report as ``report.csv`` to the output folder, replacing
+    an earlier one, and logs the window and a preview.
+    """
     plan = _plan(spark, folder, wins)
     report_run.check_loaded_tables(plan.events, plan.orgs)
+    # Billed once; the file, the preview and the result read the stored usage per app.
+    plan.app_mb_seconds = materialize(plan.app_mb_seconds, "app-mb-seconds")
+    report_run.issue_report(plan, output_dir(spark, "report.csv"))
     rep = report_ops.sort_report(plan.usage_report)
     return rep.select(*report_ops.REPORT_COLUMNS)
 
 
 def report_csv_lines(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
-    """The lines of the report file (header first)."""
-    return report_ops.report_csv_lines(_plan(spark, folder, wins).report_wide)
+    """Write the report file ``report_lines.csv`` to the output folder; returns its lines (header first)."""
+    lines = materialize(report_ops.report_csv_lines(_plan(spark, folder, wins).report_wide), "report-lines")
+    report_run.write_single_text_file(lines, output_dir(spark, "report_lines.csv"))
+    return lines
 
 
 def org_display_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,7 +322,7 @@ def extract_environment_dumps(spark: SparkSession, folder: str, environment: str
         t.events, t.organizations, t.spaces, t.apps, t.processes, environment
     )
     out = output_dir(spark, "dumps", environment)
-    environments.write_environment_dumps(lines, out)
+    environments.write_environment_dumps(lines, out, environment)
     return lines
 
 
@@ -368,7 +377,7 @@ def stream_incremental_report(spark: SparkSession, folder: str) -> DataFrame:
     inventory = inv_ops.build_inventory(t.processes, t.apps, t.spaces, t.organizations)
     wins = BillingWindows.monthly(DEFAULT_END, 5)
     _, reports = revisions.incremental_report(spark, folder, t.organizations, inventory)
-    rep = spark.read.parquet(reports)
+    rep = reports.read()
     rep = rep.orderBy("w", "name_key", "space_name").select("w", *report_ops.REPORT_COLUMNS)
     return with_window_bounds(rep, wins)
 
@@ -421,16 +430,21 @@ def family_usage(spark: SparkSession, folder: str, wins: BillingWindows | None =
     return families.family_usage(single(plan.app_gb_hours), families.package_families(plan.events))
 
 
+def family_usage_report(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
+    plan = _plan(spark, folder, wins)
+    return families.family_usage_report(single(plan.app_mb_seconds), plan.orgs, families.package_families(plan.events))
+
+
+def billing_reconciliation(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
+    """Each app's billed GB-hours beside those of the memory that it really had allocated."""
+    plan = _plan(spark, folder, wins)
+    steps = intervals.allocation_intervals(plan.events)
+    return reconciliation.billing_reconciliation(single(plan.app_mb_seconds), steps, plan.wins)
+
+
 # ---- complete runs with stored outputs ---------------------------------------------------
 
 
 def report_stages(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
     """Store and register every stage of a report run; returns the row count of each stage."""
     return report_run.store_stages(_plan(spark, folder, wins), output_dir(spark, "report_stages"))
-
-
-def write_report_csv(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> str:
-    """Write the report file for the window; returns its path."""
-    path = output_dir(spark, "report.csv")
-    report_run.write_single_text_file(report_csv_lines(spark, folder, wins), path)
-    return path

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gbhours.functions.billing import TIER_LABELS, round_gb_hours
 from gbhours.operators.components import connected_components
+from gbhours.operators.report import EXCLUDED_ORG_KEYS, TIER_COLUMNS
 
 
 def app_package_links(events: DataFrame) -> DataFrame:
@@ -37,6 +39,17 @@ def family_usage(gb_hours: DataFrame, families: DataFrame) -> DataFrame:
     )
 
 
+def family_usage_report(mb_seconds: DataFrame, orgs: DataFrame, families: DataFrame) -> DataFrame:
+    """The chargeback report by package family; usage of unknown and excluded orgs is left out."""
+    billed = orgs.where(~F.lower("name").isin(*EXCLUDED_ORG_KEYS)).select(F.col("guid").alias("org_guid"))
+    joined = mb_seconds.join(billed, "org_guid", "left_semi").join(families.select("app_guid", "family"), "app_guid", "left")
+    sums = [F.sum(F.when(F.col("tier") == t, F.col("mb_seconds"))).alias(c) for t, c in zip(TIER_LABELS, TIER_COLUMNS, strict=True)]
+    rows = joined.groupBy(F.coalesce("family", "app_guid").alias("family")).agg(F.count_distinct("app_guid").alias("apps"), *sums)
+    tiers = [F.coalesce(round_gb_hours(F.col(c)), F.lit(0)).cast("decimal(38,2)") for c in TIER_COLUMNS]
+    total = F.when(F.coalesce(*TIER_COLUMNS).isNotNull(), sum(tiers[1:], tiers[0])).cast("decimal(38,2)")
+    return rows.select("family", "apps", total.alias("total_gb_hours"), *(t.alias(c) for t, c in zip(tiers, TIER_COLUMNS, strict=True)))
+
+
 # Reference SQL (DuckDB): components by recursive reachability, used by the tests.
 FAMILY_CTES = """
 links AS (

@@ -149,11 +149,6 @@ class BillingWindows:
         """``s_0 <= ts < s_K`` as two literal comparisons that push down to Parquet."""
         return (ts >= ntz(self.t_start)) & (ts < ntz(self.t_end))
 
-    def windows_frame(self, spark) -> DataFrame:
-        """One row per window: w, window_start, window_end, t_interval."""
-        rows = [(i, self.bounds[i], self.bounds[i + 1], self.interval_seconds(i)) for i in range(self.count)]
-        return spark.createDataFrame(rows, "w int, window_start timestamp_ntz, window_end timestamp_ntz, t_interval bigint")
-
 
 DEFAULT_WINDOW = BillingWindows.single(datetime(2026, 2, 15), DEFAULT_END)
 

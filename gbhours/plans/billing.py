@@ -117,17 +117,6 @@ class BillingPlan:
     def usage_report(self) -> DataFrame:
         return report_ops.usage_report(self.report_wide)
 
-    def report_window(self) -> DataFrame:
-        return self.wins.windows_frame(self.events.sparkSession)
-
-    def stage(self, name: str) -> DataFrame:
-        """A stage by name, with the window index ``w``."""
-        if name == "report_window":
-            return self.report_window()
-        if name.startswith("opening_"):
-            return self.openings(name[len("opening_") :])
-        return getattr(self, name)
-
 
 def with_window_bounds(df: DataFrame, wins: BillingWindows) -> DataFrame:
     """Replace the window index by window_start and window_end columns."""

@@ -13,15 +13,17 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gbhours.operators import audit
 from gbhours.operators import ledger as ledger_ops
 from gbhours.operators import report as report_ops
-from gbhours.operators.window import BillingWindows
+from gbhours.operators.window import report_window
 from gbhours.plans.billing import STAGE_NAMES, BillingPlan
 from gbhours.sources.versioned import _conf, _jvm, _path
 
@@ -51,7 +53,7 @@ def store_stages(plan: BillingPlan, folder: str) -> DataFrame:
         path = f"{folder.rstrip('/')}/{name}"
         df.write.mode("overwrite").parquet(path)
         stored = spark.read.parquet(path)
-        stored.drop("w").createOrReplaceTempView(name)
+        stored.drop("w", "name_key").createOrReplaceTempView(name)
         return stored
 
     def keep(attr: str, df: DataFrame) -> None:
@@ -71,7 +73,7 @@ def store_stages(plan: BillingPlan, folder: str) -> DataFrame:
     keep("tier_usage", store("tier_usage", plan.tier_usage))
     keep("report_wide", store("_report_wide", plan.report_wide))
     store("usage_report", report_ops.sort_report(plan.usage_report).drop("name_key"))
-    store("report_window", plan.report_window())
+    store("report_window", report_window(plan.events, plan.wins))
     for name in STAGE_NAMES:
         counts.append((name, spark.table(name).count()))
     return spark.createDataFrame(counts, "stage string, row_count bigint")
@@ -95,17 +97,22 @@ def write_single_text_file(lines: DataFrame, path: str) -> None:
     fs.delete(tmp_path, True)
 
 
-def run_report(spark: SparkSession, plan: BillingPlan, out_dir: str, show=print) -> DataFrame:
-    """Check, store stages, write ``<out_dir>/report.csv`` and show the window and preview."""
-    check_loaded_tables(plan.events, plan.orgs)
-    counts = store_stages(plan, f"{out_dir.rstrip('/')}/stages")
-    write_single_text_file(report_ops.report_csv_lines(plan.report_wide), f"{out_dir.rstrip('/')}/report.csv")
+def log_line(line: str) -> None:
+    print(line, file=sys.stderr)
+
+
+def issue_report(plan: BillingPlan, path: str, show: Callable[[str], None] = log_line) -> None:
+    """Write the report as one CSV file at ``path`` (replacing it) and show the window and a per-app preview."""
+    write_single_text_file(report_ops.report_csv_lines(plan.report_wide), path)
     wins = plan.wins
     show(f"window: [{wins.t_start}, {wins.t_end}) ({wins.interval_seconds(0)} s)")
     for row in ledger_ops.preview_usage(plan.app_gb_hours.drop("w")).collect():
         show("  " + ", ".join(f"{k}={v}" for k, v in row.asDict().items()))
-    return counts
 
 
-def report_plan(events, orgs, inventory, wins: BillingWindows) -> BillingPlan:
-    return BillingPlan(events, orgs, inventory, wins)
+def run_report(plan: BillingPlan, out_dir: str, show: Callable[[str], None] = log_line) -> DataFrame:
+    """Check, store stages, write ``<out_dir>/report.csv`` and show the window and preview."""
+    check_loaded_tables(plan.events, plan.orgs)
+    counts = store_stages(plan, f"{out_dir.rstrip('/')}/stages")
+    issue_report(plan, f"{out_dir.rstrip('/')}/report.csv", show)
+    return counts

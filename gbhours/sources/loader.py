@@ -3,11 +3,11 @@
 A load is a validated, all-or-nothing full refresh of three tables:
 
 1. Every kind of dump is validated first (:func:`dump_violations`).  Any
-   violation rejects the whole load; nothing is written and the report of
-   bad lines names file, line and reason.
+   violation rejects the whole load and no table changes.  The report of
+   bad lines (file, line and reason) is stored beside the tables.
 2. Otherwise the three tables are written into a fresh version folder
-   under the target (events partitioned by event date, so later windowed
-   reads prune partitions), and only then is the ``CURRENT`` pointer of the
+   under the target (events in order of time, so later windowed reads skip
+   most files and row groups), and only then is the ``CURRENT`` pointer of the
    target switched to it, by writing a new pointer file and renaming it
    over the old one.  Readers follow the pointer, so they see the old three
    tables or the new three tables, never a mix; a load that stops half way
@@ -55,7 +55,9 @@ def load_environments(spark: SparkSession, lines: DataFrame, target: str) -> Loa
     # Parse every kind once into the shared checkpoint folder; validation
     # and the load both read the typed rows.
     parsed = {kind: materialize(parse_lines(lines, kind), f"parsed-{kind}") for kind in TARGET_TABLES}
-    violations = dump_violations(lines, parsed)
+    report = f"{target.rstrip('/')}/bad-lines-{uuid.uuid4().hex}"
+    dump_violations(lines, parsed).write.parquet(report)
+    violations = spark.read.parquet(report)
     kinds = lines.select("source_file", kind_of(F.col("source_file")).alias("table_name"))
     per_kind = kinds.where(F.col("table_name").isNotNull()).groupBy("table_name").agg(
         F.count_distinct("source_file").alias("files"), F.count(F.lit(1)).alias("lines")
@@ -81,11 +83,9 @@ def load_environments(spark: SparkSession, lines: DataFrame, target: str) -> Loa
         base = f"{target.rstrip('/')}/{version}"
         for table in TARGET_TABLES:
             rows = loadable(parsed[table], table).drop("source_file", "line_no")
-            writer = rows.write.mode("error")
             if table == "app_usage_events":
-                rows = rows.withColumn("event_date", F.to_date("created_at"))
-                writer = rows.write.mode("error").partitionBy("event_date")
-            writer.parquet(f"{base}/{table}")
+                rows = rows.repartitionByRange("created_at").sortWithinPartitions("created_at")
+            rows.write.mode("error").parquet(f"{base}/{table}")
             loaded[table] = spark.read.parquet(f"{base}/{table}").count()
         write_pointer(spark, target, version)
     counts = spark.createDataFrame(list(loaded.items()), "table_name string, loaded bigint")

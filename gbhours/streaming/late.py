@@ -1,63 +1,35 @@
 """Flagging events that arrive late relative to the stream's event-time progress.
 
 An event is late when its ``created_at`` lies more than ``allowed`` behind
-the greatest ``created_at`` that arrived before it (in earlier batches, or
-earlier in the same batch).  Within a batch, arrival order is file order:
-the greatest time of each earlier input partition comes from one small
-aggregate (one row per partition), and each partition then scans its own
-rows in order with pandas, so no task sees more than its own split.
+the greatest ``created_at`` of all earlier batches.  Events of one batch
+arrive together and do not make each other late.  Every batch stores its own
+greatest time under its batch id; a replayed batch is compared with the same
+earlier batches again and flags the same rows.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gbhours.functions.billing import micros_between, ntz
 from gbhours.sources.tables import EVENT_SCHEMA
-from gbhours.sources.versioned import VersionedTable
 from gbhours.streaming.common import run_until_caught_up, state_dir, table_stream
 
 LATE_SCHEMA = (
     "guid string, app_guid string, org_guid string, created_at timestamp_ntz, "
     "seen_up_to timestamp_ntz, late_seconds double"
 )
-MARK_SCHEMA = "seen_up_to timestamp_ntz"
 
 
-def flag_late(batch: DataFrame, prior_mark, allowed: timedelta) -> DataFrame:
-    """Rows of ``batch`` that arrive more than ``allowed`` behind the event time already seen."""
-    rows = batch.select("guid", "app_guid", "org_guid", "created_at")
-    part_max = rows.groupBy(F.spark_partition_id().alias("pid")).agg(F.max("created_at").alias("m")).collect()
-    maxima = {r["pid"]: r["m"] for r in part_max}
-    before = {}
-    running = prior_mark
-    for pid in sorted(maxima):
-        before[pid] = running
-        if maxima[pid] is not None and (running is None or maxima[pid] > running):
-            running = maxima[pid]
-    allowed_s = allowed.total_seconds()
-
-    def scan(frames):
-        start = before.get(TaskContext.get().partitionId())
-        mark = pd.Timestamp(start) if start is not None else pd.NaT
-        for pdf in frames:
-            times = pdf["created_at"]
-            running = times.cummax()
-            seen = running.shift(1)
-            if not pd.isna(mark):
-                seen = seen.where(seen > mark, mark)
-            if len(running):
-                top = running.iloc[-1]
-                mark = top if pd.isna(mark) or top > mark else mark
-            late = (seen - times).dt.total_seconds()
-            out = pdf.assign(seen_up_to=seen, late_seconds=late)
-            yield out[out["late_seconds"] > allowed_s]
-
-    return rows.mapInPandas(scan, LATE_SCHEMA)
+def flag_late(batch: DataFrame, seen_up_to: datetime | None, allowed: timedelta) -> DataFrame:
+    """Rows of ``batch`` that lie more than ``allowed`` behind ``seen_up_to``; none if that is None."""
+    seen = F.lit(None).cast("timestamp_ntz") if seen_up_to is None else ntz(seen_up_to)
+    late = micros_between(F.col("created_at"), seen) / 1e6
+    rows = batch.select("guid", "app_guid", "org_guid", "created_at", seen.alias("seen_up_to"), late.alias("late_seconds"))
+    return rows.where(F.col("late_seconds") > allowed.total_seconds())
 
 
 def late_events(
@@ -65,17 +37,17 @@ def late_events(
 ) -> str:
     """Run the flagging stream until caught up; returns the folder of flagged events."""
     base = state_dir(spark, f"late_events_{int(allowed.total_seconds())}", folder)
-    mark_table = VersionedTable(spark, f"{base}/mark", MARK_SCHEMA)
-    flagged = f"{base}/late"
+    flagged, marks = f"{base}/late", f"{base}/marks"
     events = table_stream(spark, folder, "app_usage_events", EVENT_SCHEMA, max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        marks = mark_table.read().collect()
-        prior = marks[0]["seen_up_to"] if marks else None
-        flag_late(batch, prior, allowed).write.mode("overwrite").parquet(f"{flagged}/batch_id={batch_id}")
-        top = batch.agg(F.max("created_at").alias("m")).collect()[0]["m"]
-        new_mark = max([t for t in (prior, top) if t is not None], default=None)
-        mark_table.replace(spark.createDataFrame([(new_mark,)], MARK_SCHEMA))
+        seen = None
+        if batch_id:
+            stored = batch.sparkSession.read.schema("seen_up_to timestamp_ntz, batch_id bigint").parquet(marks)
+            seen = stored.where(F.col("batch_id") < batch_id).agg(F.max("seen_up_to")).first()[0]
+        flag_late(batch, seen, allowed).write.mode("overwrite").parquet(f"{flagged}/batch_id={batch_id}")
+        top = batch.agg(F.max("created_at").alias("seen_up_to"))
+        top.write.mode("overwrite").parquet(f"{marks}/batch_id={batch_id}")
 
     query = (
         events.writeStream.foreachBatch(handle)

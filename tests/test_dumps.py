@@ -122,13 +122,13 @@ def test_extracted_dumps_parse_back_to_the_source_rows(spark, small_dir):
     t = Tables(spark, small_dir)
     lines = environments.environment_dump_lines(t.events, t.organizations, t.spaces, t.apps, t.processes, "test")
     folder = tempfile.mkdtemp(prefix="gbhours-dumps-")
-    environments.write_environment_dumps(lines, folder)
+    environments.write_environment_dumps(lines, folder, "test")
     assert sorted(os.listdir(folder)) == [
         "app_usage_events_test.csv",
         "existing_apps_test.csv",
         "organizations_test.csv",
     ]
-    back = environments.read_written_dumps(spark, folder)
+    back = environments.read_dump_files(spark, folder)
     events = dumps.read_event_dumps(back).drop("source_file", "line_no")
     assert events.exceptAll(t.events).count() == 0 and t.events.exceptAll(events).count() == 0
     orgs = dumps.read_org_dumps(back).drop("source_file", "line_no")

@@ -10,7 +10,7 @@ def _plan_text(df) -> str:
 
 
 def test_report_plan_is_jvm_only_and_pushes_window_bounds(spark, small_dir):
-    text = _plan_text(jobs.usage_report(spark, small_dir))
+    text = _plan_text(jobs.space_totals(spark, small_dir))
     assert "PythonUDF" not in text and "EvalPython" not in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     explained = _plan_text(jobs.window_events(spark, small_dir))
