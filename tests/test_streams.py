@@ -29,3 +29,8 @@ def test_latest_state_and_counts_resume_over_new_files(spark, small_dir):
         _, want_counts = duckdb_rows(small_dir, state.EVENT_COUNTS_SQL)
         assert_same_rows(latest, want_latest, label="latest")
         assert_same_rows(counts, want_counts, label="counts")
+
+
+def test_monthly_report_stream_ends_at_the_report_over_all_rows(spark, small_dir):
+    streamed = jobs.stream_incremental_report(spark, small_dir)
+    assert_same_rows(spark_rows(streamed), spark_rows(jobs.multi_window_report(spark, small_dir)), label="monthly reports")
