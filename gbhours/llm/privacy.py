@@ -60,14 +60,26 @@ def _valid(kind: Column, value: Column) -> Column:
     )
 
 
+def _near(before: Column, after: Column) -> Column:
+    """The nearest words on both sides of a match."""
+    words = [F.slice(F.split(side, r"\s+", CONTEXT_WORDS + 1), 1, CONTEXT_WORDS) for side in (F.reverse(before), after)]
+    return F.concat(F.transform(words[0], F.reverse), words[1])
+
+
 def _matches(text: Column, pattern: Column, kind: Column, hint: Column) -> Column:
-    """Array of each match with the text before and after it (up to the next match)."""
+    """Array of each match, the characters since the last one, and the words near it (up to the next match).
+
+    Only these few words of a text go on to later steps, never the text.
+    """
     gaps, values = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
     return F.when(
         F.regexp(text, hint),
         F.transform(
             F.arrays_zip(values.alias("value"), gaps.alias("gap"), F.slice(gaps, 2, F.greatest(F.size(values), F.lit(0))).alias("next")),
-            lambda m: F.struct(kind.alias("kind"), m["value"].alias("value"), m["gap"].alias("gap"), m["next"].alias("next")),
+            lambda m: F.struct(
+                kind.alias("kind"), m["value"].alias("value"), F.length(m["gap"]).alias("gap"),
+                _near(m["gap"], F.coalesce(m["next"], F.lit(""))).alias("near"),
+            ),
         ),
     )
 
@@ -75,17 +87,17 @@ def _matches(text: Column, pattern: Column, kind: Column, hint: Column) -> Colum
 def _located(matches: DataFrame) -> DataFrame:
     """Adds start and stop (characters, stop exclusive) from the lengths of gaps and values before."""
     before = Window.partitionBy("doc_id", "version", "kind", "source").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    stop = F.sum(F.length("gap") + F.length("value")).over(before)
+    stop = F.sum(F.col("gap") + F.length("value")).over(before)
     return matches.where("value IS NOT NULL").withColumn("stop", stop).withColumn("start", F.col("stop") - F.length("value"))
 
 
 def base_spans(documents: DataFrame) -> DataFrame:
-    """(doc_id, version, kind, value, start, stop, gap, next) of every valid base match."""
+    """(doc_id, version, kind, value, start, stop, near) of every valid base match."""
     text = F.col("text")
     found = F.concat(*[F.coalesce(_matches(text, F.lit(p), F.lit(k), F.lit(HINTS[k])), F.array()) for k, p in BASE.items()])
     matches = documents.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(found).alias("at", "m"))
     placed = _located(matches.select("doc_id", "version", "at", F.lit("").alias("source"), "m.*").distinct())
-    return placed.where(_valid(F.col("kind"), F.col("value"))).drop("at", "source")
+    return placed.where(_valid(F.col("kind"), F.col("value"))).drop("at", "source", "gap")
 
 
 def revealing_terms(documents: DataFrame, spans: DataFrame, disclosure: float, surroundings: int) -> DataFrame:
@@ -96,12 +108,7 @@ def revealing_terms(documents: DataFrame, spans: DataFrame, disclosure: float, s
     log(N / n_v) that the term gives is 1 - log(n_t / n_vt) / log(N / n_v).
     Identical surroundings count once, so copies of a text are no evidence.
     """
-    tail, head = F.split("gap", r"\s+"), F.split(F.coalesce("next", F.lit("")), r"\s+")
-    near = F.concat(
-        F.slice(tail, F.greatest(F.size(tail) - CONTEXT_WORDS + 1, F.lit(1)), CONTEXT_WORDS), F.slice(head, 1, CONTEXT_WORDS)
-    )
-    contexts = spans.select("value", near.alias("near")).distinct()
-    times = Window.partitionBy("value")
+    contexts = spans.select("value", "near").distinct()
     seen = contexts.groupBy("value").agg(F.count("*").alias("n_v")).where(F.col("n_v") >= surroundings)
     pairs = (
         contexts.join(seen, "value")
@@ -112,7 +119,8 @@ def revealing_terms(documents: DataFrame, spans: DataFrame, disclosure: float, s
     )
     texts = documents.agg(F.count("text").alias("n"))
     words = documents.select(F.explode(F.array_distinct(F.split("text", r"\s+"))).alias("term"))
-    spread = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_t"))
+    # Counted before the join: each task sends a word once, however many texts hold it.
+    spread = words.groupBy("term").agg(F.count("*").alias("n_t"))
     given = 1 - F.log(F.greatest(F.col("n_t") / F.col("n_vt"), F.lit(1.0))) / F.log(F.col("n") / F.col("n_v"))
     known = pairs.join(spread, "term").crossJoin(F.broadcast(texts)).where("n > n_v")
     return known.where(given >= disclosure).select("value", "term")
@@ -120,7 +128,8 @@ def revealing_terms(documents: DataFrame, spans: DataFrame, disclosure: float, s
 
 def term_spans(documents: DataFrame, spans: DataFrame, terms: DataFrame) -> DataFrame:
     """Where the revealing terms of a document's own values stand in it."""
-    wanted = spans.join(terms, "value").select("doc_id", "version", "term").distinct()
+    # Spark knows the size of a stored table, and spares the texts a shuffle if it is small.
+    wanted = materialize(spans.join(terms, "value").select("doc_id", "version", "term").distinct(), "revealing-terms")
     texts = documents.select("doc_id", F.xxhash64("text").alias("version"), "text")
     pattern = F.concat(F.lit(r"(?<!\S)"), F.col("term"), F.lit(r"(?!\S)"))
     found = wanted.join(texts, ["doc_id", "version"]).select(
