@@ -8,20 +8,21 @@ window is passed.  Jobs are lazy unless their purpose is a side effect
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gbhours.operators import activity, approx, audit, families, intervals, reconciliation
+from gbhours.operators import activity, approx, audit, families, intervals, reconciliation, retention
 from gbhours.operators import events as ev_ops
 from gbhours.operators import inventory as inv_ops
 from gbhours.operators import ledger as ledger_ops
 from gbhours.operators import report as report_ops
 from gbhours.operators.window import DEFAULT_END, DEFAULT_WINDOW, BillingWindows, report_window as window_counts
-from gbhours.plans import environments, report_run, trends
+from gbhours.plans import corrections, environments, report_run, trends
 from gbhours.plans.billing import BillingPlan, single, with_window_bounds
-from gbhours.sources import dumps, loader
+from gbhours.sources import dumps, loader, versioned
 from gbhours.session import materialize, output_dir
 from gbhours.sources.tables import EVENT_SCHEMA, Tables
 from gbhours.streaming import ingest, late, revisions, state
@@ -332,6 +333,26 @@ def load_environments(spark: SparkSession, folder: str) -> DataFrame:
     return result.summary
 
 
+def report_from_dump_files(
+    spark: SparkSession, folder: str, suffix: str = "*", wins: BillingWindows | None = None
+) -> DataFrame:
+    """Load the dump files ``<kind><suffix>.csv`` of a folder, put their environments together, and bill them.
+
+    Stops before the report if a line is malformed or a guid repeats, or if
+    no file matches.  Also writes ``report_from_files.csv`` to the output folder.
+    """
+    target = output_dir(spark, "loaded-files")
+    result = loader.load_environments(spark, environments.read_dump_files(spark, folder, suffix), target)
+    if result.version is None:
+        bad = result.violations.limit(10).collect()
+        raise report_run.LoadedTablesInvalid(f"the dump files cannot be loaded: {'; '.join(map(str, bad))}")
+    events, orgs, inventory = (loader.read_loaded(spark, target, t) for t in ("app_usage_events", "organizations", "existing_apps"))
+    plan = BillingPlan(events, orgs, inventory, wins or DEFAULT_WINDOW)
+    plan.app_mb_seconds = materialize(plan.app_mb_seconds, "app-mb-seconds")
+    report_run.issue_report(plan, output_dir(spark, "report_from_files.csv"))
+    return report_ops.sort_report(plan.usage_report).select(*report_ops.REPORT_COLUMNS)
+
+
 def environment_reports(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
     return environments.environment_reports(Tables(spark, folder).dump_lines, wins or DEFAULT_WINDOW)
 
@@ -442,6 +463,31 @@ def billing_reconciliation(spark: SparkSession, folder: str, wins: BillingWindow
     return reconciliation.billing_reconciliation(single(plan.app_mb_seconds), steps, plan.wins)
 
 
+def report_corrections(
+    spark: SparkSession, folder: str, wins: BillingWindows | None = None, issued_at: datetime | None = None
+) -> DataFrame:
+    """What to credit or charge for events that arrived after the bill went out (by default at the window's end)."""
+    plan = _plan(spark, folder, wins)
+    return corrections.report_corrections(plan, Tables(spark, folder).event_deliveries, issued_at or plan.wins.t_end)
+
+
+def prune_event_log(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_WINDOW.t_start) -> DataFrame:
+    """Write the events that reports from ``cutoff`` on need as a new log, and all others to an archive beside it.
+
+    Both are written, whole, before the pointer of the ``event-log`` output
+    moves to them, and the input stays as it is; a failed run changes nothing.
+    Returns the kept events with the reason.
+    """
+    target, version = output_dir(spark, "event-log"), f"v-{uuid.uuid4().hex}"
+    events = retention.with_keep_reason(Tables(spark, folder).events, cutoff)
+    part = F.when(F.col("reason").isNull(), "archive").otherwise("log")
+    events.withColumn("part", part).write.partitionBy("part").parquet(f"{target}/{version}")
+    versioned.write_pointer(spark, target, version)
+    return spark.read.schema(events.schema.add("part", "string")).parquet(f"{target}/{version}").where("part = 'log'").select(
+        "guid", "created_at", "reason"
+    )
+
+
 # ---- complete runs with stored outputs ---------------------------------------------------
 
 

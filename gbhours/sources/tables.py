@@ -92,7 +92,7 @@ EVENT_COLUMNS = tuple(name for name, _ in EVENT_FIELDS)
 ORG_COLUMNS = tuple(name for name, _ in ORG_FIELDS)
 INVENTORY_COLUMNS = tuple(name for name, _ in INVENTORY_FIELDS)
 
-TABLE_NAMES = ("app_usage_events", "organizations", "spaces", "apps", "processes", "dump_lines")
+TABLE_NAMES = ("app_usage_events", "organizations", "spaces", "apps", "processes", "dump_lines", "event_deliveries")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -130,6 +130,10 @@ class Tables:
     def processes(self) -> DataFrame:
         return self.table("processes")
 
+    @property
+    def event_deliveries(self) -> DataFrame:
+        return self.table("event_deliveries")
+
     @property
     def dump_lines(self) -> DataFrame:
         return self.table("dump_lines")
