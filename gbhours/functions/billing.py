@@ -58,6 +58,11 @@ def micros_since_epoch(ts: Column) -> Column:
     return micros_between(ntz(EPOCH), ts)
 
 
+def hour_of(ts: Column) -> Column:
+    """The full hour that a TIMESTAMP_NTZ lies in; the session's time zone plays no part."""
+    return ts - F.make_dt_interval(mins=F.minute(ts), secs=F.extract(F.lit("SECOND"), ts))
+
+
 def tier_of(memory: Column | str) -> Column:
     """Instance-size tier of a memory-per-instance value; NULL lands in the top tier."""
     m = F.col(memory) if isinstance(memory, str) else memory

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gbhours.functions.billing import is_billable
+from gbhours.functions.billing import hour_of, is_billable
 from gbhours.operators.timeline import with_neighbour
 from gbhours.sources.tables import EVENT_COLUMNS
 
@@ -25,8 +25,7 @@ def state_transition_counts(events: DataFrame) -> DataFrame:
 
 def hourly_event_volume(events: DataFrame) -> DataFrame:
     """Events per hour and state over the whole log."""
-    hour = F.date_trunc("hour", F.col("created_at")).cast("timestamp_ntz")
-    return events.groupBy(hour.alias("hour"), "state").agg(F.count(F.lit(1)).alias("events"))
+    return events.groupBy(hour_of(F.col("created_at")).alias("hour"), "state").agg(F.count(F.lit(1)).alias("events"))
 
 
 def scaling_activity(events: DataFrame) -> DataFrame:

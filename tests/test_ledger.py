@@ -98,6 +98,18 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def test_hours_in_a_session_whose_clocks_skip_one(spark):
+    from gbhours.operators.activity import hourly_event_volume
+
+    event = (datetime(2026, 3, 8, 2, 30, 5, 7), "STARTED")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        volume = hourly_event_volume(spark.createDataFrame([event], "created_at timestamp_ntz, state string")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [tuple(r) for r in volume] == [(datetime(2026, 3, 8, 2), "STARTED", 1)]
+
+
 def test_a_long_chain_of_packages_is_one_family(spark):
     from gbhours.operators.families import package_families
 
