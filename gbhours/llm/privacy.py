@@ -30,6 +30,8 @@ HINTS = {
     "email": r"@", "ip": r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){13}", "phone": r"\+[0-9]",
 }
 TERM = "term"
+#: Characters of words that can be terms; marks belong to the letters before them.
+LETTER = r"\p{L}\p{M}"
 
 CONTEXT_WORDS = 5
 #: Share of a value's information that a term must carry to be removed, and
@@ -103,24 +105,31 @@ def base_spans(documents: DataFrame) -> DataFrame:
 def revealing_terms(documents: DataFrame, spans: DataFrame, disclosure: float, surroundings: int) -> DataFrame:
     """(value, term): terms that carry at least ``disclosure`` of the information about a value.
 
-    With N texts, a value seen in n_v surroundings and a term in n_t texts,
-    n_vt times beside the value, the share of the value's information
+    With N distinct texts, of which n_v hold a value, n_t a term, and n_vt
+    the term beside the value, the share of the value's information
     log(N / n_v) that the term gives is 1 - log(n_t / n_vt) / log(N / n_v).
-    Identical surroundings count once, so copies of a text are no evidence.
+    Copies of a text count once everywhere.  Only terms that stand beside the
+    value in several different surroundings count, so a repeated passage
+    alone is no evidence.
     """
-    contexts = spans.select("value", "near").distinct()
-    seen = contexts.groupBy("value").agg(F.count("*").alias("n_v")).where(F.col("n_v") >= surroundings)
+    def words(text: Column) -> Column:
+        return F.array_distinct(F.filter(F.split(text, f"[^{LETTER}]+"), lambda word: F.length(word) >= 4))
+
+    contexts = spans.select("value", "version", "near", F.xxhash64("near").alias("around")).distinct()
+    seen = contexts.groupBy("value").agg(
+        F.count_distinct("version").alias("n_v"), F.count_distinct("around").alias("n_around")
+    ).where(F.col("n_around") >= surroundings)
     pairs = (
         contexts.join(seen, "value")
-        .select("value", "n_v", F.explode(F.array_distinct("near")).alias("term"))
-        .where(F.col("term").rlike(r"^\p{L}{4,}$"))
-        .groupBy("value", "n_v", "term").agg(F.count("*").alias("n_vt"))
-        .where(F.col("n_vt") >= surroundings)
+        .select("value", "n_v", "version", "around", F.explode(words(F.array_join("near", " "))).alias("term"))
+        .groupBy("value", "n_v", "term").agg(F.count_distinct("version").alias("n_vt"), F.count_distinct("around").alias("n_around"))
+        .where(F.col("n_around") >= surroundings)
     )
-    texts = documents.agg(F.count("text").alias("n"))
-    words = documents.select(F.explode(F.array_distinct(F.split("text", r"\s+"))).alias("term"))
+    distinct = documents.where("text IS NOT NULL").select("text").distinct()
+    texts = documents.agg(F.count_distinct(F.xxhash64("text")).alias("n"))
+    held = distinct.select(F.explode(words(F.col("text"))).alias("term"))
     # Counted before the join: each task sends a word once, however many texts hold it.
-    spread = words.groupBy("term").agg(F.count("*").alias("n_t"))
+    spread = held.groupBy("term").agg(F.count("*").alias("n_t"))
     given = 1 - F.log(F.greatest(F.col("n_t") / F.col("n_vt"), F.lit(1.0))) / F.log(F.col("n") / F.col("n_v"))
     known = pairs.join(spread, "term").crossJoin(F.broadcast(texts)).where("n > n_v")
     return known.where(given >= disclosure).select("value", "term")
@@ -131,7 +140,7 @@ def term_spans(documents: DataFrame, spans: DataFrame, terms: DataFrame) -> Data
     # Spark knows the size of a stored table, and spares the texts a shuffle if it is small.
     wanted = materialize(spans.join(terms, "value").select("doc_id", "version", "term").distinct(), "revealing-terms")
     texts = documents.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    pattern = F.concat(F.lit(r"(?<!\S)"), F.col("term"), F.lit(r"(?!\S)"))
+    pattern = F.concat(F.lit(f"(?<![{LETTER}])"), F.col("term"), F.lit(f"(?![{LETTER}])"))
     found = wanted.join(texts, ["doc_id", "version"]).select(
         "doc_id", "version", F.col("term").alias("source"), F.posexplode(_matches(F.col("text"), pattern, F.lit(TERM), pattern)).alias("at", "m")
     )

@@ -138,6 +138,15 @@ def test_personal_data_and_terms_that_reveal_it(spark):
     assert redacted[10] == "red [TERM] [EMAIL] red" and redacted[20] == "plain words only"
 
 
+def test_revealing_terms_beside_marks_and_in_copied_texts(spark):
+    # Made up for this test; none of it belongs to anyone.
+    rows = [(1, "red (Zanzibarian) bob@example.org; Zanzibarian, red"), (2, "blue Zanzibarian: bob@example.org blue Zanzibarians")]
+    rows += [(k, rows[0][1]) for k in range(100, 160)] + [(k, f"plain words {k}") for k in range(200, 260)]
+    redacted = {r.doc_id: r.text for r in privacy.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert redacted[1] == redacted[130] == "red ([TERM]) [EMAIL]; [TERM], red"
+    assert redacted[2] == "blue [TERM]: [EMAIL] blue Zanzibarians" and redacted[200] == "plain words 200"
+
+
 @pytest.mark.parametrize("ids", [[], [0], [5, 0, 5, 0, 5] * 900, list(range(50_000)), [2**18 - 1] * 5000])
 def test_range_coder_round_trip(ids):
     coded = range_coder.encode(np.array(ids, np.uint32))
