@@ -57,16 +57,29 @@ class Classifier:
         return float(1 / (1 + np.exp(-np.clip(logit, -700, 700))))
 
 
-def _fit(texts: np.ndarray, labels: np.ndarray, swaps: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression by Newton steps; last weight: the offset.
+def swap_penalty(texts: np.ndarray, lines: list[list[int]]) -> np.ndarray:
+    """The matrix P for which w'Pw is the mean squared score change over all counterfactuals.
 
-    ``swaps`` holds, for each pair of a text and its counterfactual, what
-    changes between their words; the squared score change is penalised.
+    In a counterfactual, a term that the text holds gives way to one of its
+    line (columns of ``texts``) that it lacks.  Equal swaps differ only in
+    number, so each two terms are counted, never listed.
     """
+    penalty, n = np.zeros((texts.shape[1], texts.shape[1])), 0.0
+    for line in lines:
+        held = texts[:, line].astype(np.float64)
+        swaps = held.T @ (1 - held)
+        both = swaps + swaps.T
+        penalty[np.ix_(line, line)] += np.diag(both.sum(axis=0)) - both
+        n += swaps.sum()
+    return penalty / max(1.0, n)
+
+
+def _fit(texts: np.ndarray, labels: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """Ridge logistic regression by Newton steps, with ``swap_penalty``; last weight: the offset."""
     x = np.column_stack([texts, np.ones(len(texts))])
     keep = np.eye(x.shape[1]) * RIDGE
     keep[-1, -1] = 1e-6
-    keep[:-1, :-1] += FAIRNESS * swaps.T @ swaps / max(1, len(swaps)) * len(texts) ** 0.5
+    keep[:-1, :-1] += FAIRNESS * penalty * len(texts) ** 0.5
     w = np.zeros(x.shape[1])
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -50, 50)))
@@ -114,17 +127,9 @@ def train(labelled: DataFrame) -> Classifier:
     texts = np.zeros((len(held), len(words)), np.float32)
     for k, present in enumerate(held["words"]):
         texts[k, [place[word] for word in present]] = 1
-    swaps = []
-    for line in groups:
-        for term in line:
-            for k in np.flatnonzero(texts[:, place[term]]):
-                for other in line:
-                    if not texts[k, place[other]]:
-                        change = np.zeros(len(words), np.float32)
-                        change[[place[term], place[other]]] = -1, 1
-                        swaps.append(change)
+    penalty = swap_penalty(texts, [[place[term] for term in line] for line in groups])
     # Terms that no labelled text mentions keep weight zero by the ridge.
-    found = _fit(texts, held["toxic"].to_numpy(float), np.array(swaps[: 10 * SAMPLE], np.float32).reshape(-1, len(words)))
+    found = _fit(texts, held["toxic"].to_numpy(float), penalty)
     return Classifier({word: float(w) for word, w in zip(words, found) if w}, float(found[-1]))
 
 

@@ -205,6 +205,14 @@ def test_page_text(spark):
     assert {r.page_id: r.text for r in found.collect()} == {1: "T A & bc d", 2: "A & bc d", 3: "", 4: "", 5: "plain text"}
 
 
+def test_swaps_of_the_last_groups_count_in_large_samples(spark):
+    # Made-up labelled texts: many mentions of other groups, and one term of the last group always labelled.
+    many = " ".join(term for line in toxicity.IDENTITY_TERMS[:4] for term in line[::2])
+    rows = [(f"{many} number{k}", k % 2) for k in range(4400)] + [(f"{g} number{k}", int(g == "blind")) for k in range(50) for g in ("blind", "deaf")]
+    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+    assert model.score("blind") - model.score("deaf") < 0.8
+
+
 def test_toxicity_ignores_the_group(spark):
     # Made-up labelled texts: the insult decides, though it mostly stands beside one group.
     rows = [(f"the {g} neighbour is {w} today number{k}", int(w == "awful")) for k in range(40)
