@@ -49,12 +49,18 @@ MARKED = re.compile(
     re.I,
 )
 ARTICLE = frozenset(("article", "main"))
+WHOLE_PAGE = frozenset(("html", "body"))
 
 
 def _label(tag: str, attributes: str) -> str:
-    """The element's kind in wrappers: its tag, marked if it is page furniture by tag, class, id or role."""
+    """The element's kind in wrappers: its tag, marked if it is page furniture by tag, class, id or role.
+
+    Names on html and body tell about the page's layout, such as "has-sidebar", and mark nothing.
+    """
     if tag in FURNITURE:
         return f"{tag}!"
+    if tag in WHOLE_PAGE:
+        return tag
     named = [next(filter(None, value), "") for _, *value in ATTRIBUTE.findall(attributes)] if "=" in attributes else ()
     return f"{tag}!" if any(MARKED.search(name) for name in named) else tag
 

@@ -205,6 +205,12 @@ def test_page_text(spark):
     assert {r.page_id: r.text for r in found.collect()} == {1: "T A & bc d", 2: "A & bc d", 3: "", 4: "", 5: "plain text"}
 
 
+def test_page_text_under_layout_names(spark):
+    page = "<html class='no-comments'><body id='page' class='right-sidebar'><div>The text</div><div class='sidebar'>menu</div>"
+    pages = spark.createDataFrame([(1, "http://a.example/1", page)], "page_id long, url string, html string")
+    assert wrappers.extract_text(pages).first().text == "The text"
+
+
 def test_swaps_of_the_last_groups_count_in_large_samples(spark):
     # Made-up labelled texts: many mentions of other groups, and one term of the last group always labelled.
     many = " ".join(term for line in toxicity.IDENTITY_TERMS[:4] for term in line[::2])
