@@ -199,9 +199,20 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each group of near-duplicates, with all columns; rows without a doc_id stay."""
-    gone = near_duplicate_groups(documents).where("NOT kept").select("doc_id").distinct()
-    return documents.join(gone, "doc_id", "left_anti").select(documents.columns)
+    """One document of each group of near-duplicates, with all columns; rows without a doc_id stay.
+
+    Of rows that share a doc_id, the one with the greatest text stays, so a
+    null or empty text never replaces another.
+    """
+    groups = near_duplicate_groups(documents).where("doc_id IS NOT NULL")
+    marks = groups.groupBy("doc_id").agg(F.bool_and("kept").alias("stays"), F.count("*").alias("n")).where("NOT stays OR n > 1")
+    marks = Scratch(documents.sparkSession, "near-duplicate-marks").store(marks.select("doc_id", "stays"))
+    once = documents.join(marks, "doc_id", "left_anti").select(documents.columns)
+    repeated = documents.join(marks.where("stays"), "doc_id", "left_semi")
+    others = [name for name in documents.columns if name not in ("doc_id", "text")]
+    # The greatest row is found in each task first, however often a doc_id is repeated.
+    chosen = repeated.groupBy("doc_id").agg(F.max(F.struct("text", *others)).alias("chosen")).select("doc_id", "chosen.*")
+    return once.unionByName(chosen.select(documents.columns))
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,6 +114,15 @@ def test_near_duplicates(documents, texts, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_one_row_stays_of_each_repeated_document(spark):
+    rows = [(1, "a b c d e f g", "x"), (1, "a b c d e f g", "x"), (2, "other words stand here", "y"), (2, None, "z"),
+            (3, "a b c d e f g", "x"), (3, "a b c d e f g", "x"), (4, "", None), (None, "no id", "x"), (None, "no id", "x")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    kept = near_duplicates.drop_near_duplicates(documents)
+    assert kept.columns == documents.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[2], *rows[6:]], key=str)
+
+
 def test_contamination_with_short_items(spark, documents, texts):
     items = [(1, " ".join(texts[10].split()[5:30])), (2, "One, TWO"), (3, None), (4, "..."), (5, "never seen")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
