@@ -3,8 +3,9 @@
 A text that repeats ``window`` bytes repeats the suffixes that start in them.
 Of each window one place is chosen by its content, so equal windows choose
 equal places.  Where a chosen place's first bytes occur once only, its
-windows are new.  The suffixes at the other places are sorted in each task,
-sent front coded to the task for their first bytes, and merged there.  What
+windows are new.  Of the other places with equal surroundings, each task keeps
+only the oldest; their suffixes are sorted, sent front coded to the task for
+their first bytes, and merged there.  What
 neighbours in the merged order share, and what stands before the places,
 tells which windows are equal; all but the first of these are removed.
 """
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,11 +49,27 @@ def _first_of(same: np.ndarray, age: np.ndarray) -> np.ndarray:
     return age[first][column] < age
 
 
+def _oldest(around: np.ndarray, docs: np.ndarray, places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(rows to compare with other tasks, rows whose windows occurred before) among rows with what is around them.
+
+    Of equal rows only the oldest go on; a row that was loaded twice goes on once.
+    """
+    _, group = np.unique(np.ascontiguousarray(around).view(f"V{around.shape[1]}")[:, 0], return_inverse=True)
+    order = np.lexsort((keys, places, docs, group))
+    begins = np.concatenate([[True], np.diff(group[order]) != 0])
+    first = order[np.flatnonzero(begins)[np.cumsum(begins) - 1]]
+    later = (docs[order] != docs[first]) | (places[order] != places[first])
+    twice = ~begins & ~later & np.concatenate([[False], np.diff(keys[order]) == 0])
+    return order[~later & ~twice], order[later]
+
+
 def _suffix_rows(texts: DataFrame, window: int, parts: int) -> DataFrame:
     """Front-coded sorted suffixes at the chosen places of windows that may repeat, one run for each part.
 
     ``lead`` is what stands before each place, and ``least`` to ``most`` are
-    the distances to the starts of its open windows.
+    the distances to the starts of its open windows.  Places whose windows are
+    known to have occurred before come without suffixes, dealt by their texts:
+    so copies of a text do not burden the tasks for its first bytes.
     """
     lead = window - SEED
 
@@ -70,15 +88,22 @@ def _suffix_rows(texts: DataFrame, window: int, parts: int) -> DataFrame:
                 text = np.searchsorted(borders, at, "right") - 1
                 doc, key, place = docs[first + text], keys[first + text], (at - borders[text]).astype(np.int32)
                 part = (seeds[at] % np.uint64(parts)).astype(np.int64)
-                order = np.argsort(np.ascontiguousarray(around[:, lead:]).view(f"S{window}")[:, 0], kind="stable")
+                least = (at - starts[begin + count - 1]).astype(np.uint8)
+                most = (at - starts[begin]).astype(np.uint8)
+                sent, settled = _oldest(np.column_stack([around, least, most]), doc, place, key)
+                order = sent[np.argsort(np.ascontiguousarray(around[sent, lead:]).view(f"S{window}")[:, 0], kind="stable")]
                 order = order[np.argsort(part[order], kind="stable")]
                 found, cut = np.unique(part[order], return_index=True)
                 rows = []
                 for number, x in zip(found.tolist(), np.split(order, cut[1:]), strict=True):
                     common, rest = front_code(around[x, lead:])
-                    least, most = at[x] - starts[begin[x] + count[x] - 1], at[x] - starts[begin[x]]
-                    arrays = (around[x, :lead], doc[x], key[x], place[x], least.astype(np.uint8), most.astype(np.uint8))
+                    arrays = (around[x, :lead], doc[x], key[x], place[x], least[x], most[x])
                     rows.append((number, common.tobytes(), rest, *(y.tobytes() for y in arrays)))
+                part = (key[settled].astype(np.uint64) % np.uint64(parts)).astype(np.int64)
+                order = np.argsort(part, kind="stable")
+                found, cut = np.unique(part[order], return_index=True)
+                for number, x in zip(found.tolist(), np.split(settled[order], cut[1:]), strict=False):
+                    rows.append((number, None, None, None, None, *(y[x].tobytes() for y in (key, place, least, most))))
                 yield packed_batch(rows, _RUNS)
 
     schema = "part long, common binary, rest binary, lead binary, docs binary, keys binary, places binary, least binary, most binary"
@@ -117,11 +142,22 @@ def _repeats(rows: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return keys[row], (places[row] - far + 1).astype(np.int32), (far - near - 1 + window).astype(np.int32)
 
 
+def _settled(rows: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, first byte, size) of the stretches around places that came without suffixes."""
+    keys, places = unpacked(rows, "keys", np.int64), unpacked(rows, "places", np.int32)
+    least, most = (unpacked(rows, n, np.uint8).astype(np.int32) for n in ("least", "most"))
+    return keys, places - most, most - least + np.int32(window)
+
+
 def repeated_spans(texts: DataFrame, window: int, parts: int) -> DataFrame:
     """(key, starts, sizes): the packed stretches of each text that occurred before."""
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in runs(batches, 1):
-            keys, starts, sizes = _repeats(rows, window)
+            known = pc.is_null(rows["common"])
+            spans = [_settled(rows.filter(known), window)]
+            if (compared := rows.filter(pc.invert(known))).num_rows:
+                spans.append(_repeats(compared, window))
+            keys, starts, sizes = map(np.concatenate, zip(*spans, strict=True))
             part = keys.astype(np.uint64) % np.uint64(parts)
             order = np.argsort(part, kind="stable")
             found, cut = np.unique(part[order], return_index=True)

@@ -78,6 +78,17 @@ def test_repeated_strings(documents, texts, nothing):
     assert repeated_strings.without_earlier_strings(nothing).count() == 0
 
 
+def test_copies_settle_before_suffixes_are_sent():
+    rng = np.random.default_rng(2)
+    around = np.repeat(rng.integers(0, 9, (3, 12), np.uint8), 100, axis=0)
+    docs, places = np.tile(np.arange(100), 3), np.repeat([0, 40, 80], 100)
+    sent, settled = repeated_strings._oldest(around, docs, places, docs)
+    assert sorted(sent) == [0, 100, 200] and len(settled) == 297
+    twice = np.zeros(4, np.int64)  # one document, loaded three times, and another text under its id
+    sent, settled = repeated_strings._oldest(around[:4], twice, twice, np.array([5, 5, 5, 6]))
+    assert sorted(sent) == [0, 3] and not len(settled)
+
+
 def test_merge_gives_sorted_rows_and_their_common_prefixes():
     rng = np.random.default_rng(3)
     runs = []
