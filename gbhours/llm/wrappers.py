@@ -5,11 +5,13 @@ without alternatives over the blocks of a page: fixed elements, optional and
 repeated groups, and text slots.  It starts as the first page and is aligned
 with one page after another: an element that one side lacks becomes optional,
 neighbours of the same kind become a repeated group, and text that differs
-becomes a slot.  The finished wrapper tells which slots hold the article.
+becomes a slot.  Each template of a host gets its own wrapper, and the article
+is the text in the slots of it that are not page furniture.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -50,6 +52,8 @@ MARKED = re.compile(
 )
 ARTICLE = frozenset(("article", "main"))
 WHOLE_PAGE = frozenset(("html", "body"))
+#: Different pages that show which text of a template is fixed; two may just hold the same article.
+ENOUGH = 3
 
 
 def _label(tag: str, attributes: str) -> str:
@@ -119,69 +123,83 @@ def text_blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
         yield tuple(path), found
 
 
-# A wrapper node: [label, repeated, optional, text, characters, children].  ``text`` is fixed text, or None for a slot.
-def page_wrapper(page: str | None) -> list:
-    """The page as a wrapper of its own, neighbours of one kind folded into a repeated group."""
-    root = ["", False, False, "", 0, []]
-    for path, text in text_blocks(page):
+def template_of(blocks: list[tuple[tuple[str, ...], str]]) -> str:
+    """Where a page holds its main text; pages of a host that agree in it come from one template.
+
+    That is its first article or main element with text, else the element
+    whose own blocks hold most text.
+    """
+    sizes: dict[tuple[str, ...], int] = {}
+    for path, text in blocks:
+        if any(label.endswith("!") for label in path):
+            continue
+        for depth, label in enumerate(path, 1):
+            if label in ARTICLE:
+                return "/".join(path[:depth])
+        sizes[path[:-1]] = sizes.get(path[:-1], 0) + len(text)
+    return "/".join(min(sizes, key=lambda path: (-sizes[path], path), default=()))
+
+
+def _digest(text: str) -> str:
+    return hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
+# A wrapper: [digests of up to ``ENOUGH`` different pages, root node].
+# A node: [label, optional, digests of its fixed texts, children]; it stands for one or more neighbours of its kind.
+def page_wrapper(blocks: list[tuple[tuple[str, ...], str]]) -> list:
+    """The page as a wrapper of its own, in which all text is fixed."""
+    root = ["", False, [], []]
+    for path, text in blocks:
         node = root
         for label in path:
-            if not node[5] or node[5][-1][0] != label:
-                node[5].append([label, False, False, "", 0, []])
-            node = node[5][-1]
-        node[1] = node[1] or bool(node[3])
-        node[3] = text if not node[4] else None
-        node[4] += len(text)
-    return root
+            if not node[3] or node[3][-1][0] != label:
+                node[3].append([label, False, [], []])
+            node = node[3][-1]
+        node[2].append(_digest(text))
+    return [[_digest("\n".join(text for _, text in blocks))], root]
 
 
-def align(one: list, other: list) -> list:
-    """The smallest wrapper of this kind that matches what either matches."""
-    old, new = one[5], other[5]
+def _align_nodes(one: list, other: list) -> list:
+    old, new = one[3], other[3]
     children = []
     for kind, a, b, c, d in SequenceMatcher(None, [x[0] for x in old], [x[0] for x in new], autojunk=False).get_opcodes():
         if kind == "equal":
-            children += [align(x, y) for x, y in zip(old[a:b], new[c:d], strict=True)]
+            children += [_align_nodes(x, y) for x, y in zip(old[a:b], new[c:d], strict=True)]
         else:
-            children += [[x[0], x[1], True, *x[3:]] for x in (*old[a:b], *new[c:d])]
+            children += [[x[0], True, *x[2:]] for x in (*old[a:b], *new[c:d])]
     folded: list[list] = []
     for child in children:
         if folded and folded[-1][0] == child[0]:
-            folded[-1] = align(folded[-1], child)
-            folded[-1][1] = True
+            folded[-1] = _align_nodes(folded[-1], child)
         else:
             folded.append(child)
-    text = one[3] if one[3] == other[3] else None
-    return [one[0], one[1] or other[1], one[2] or other[2], text, one[4] + other[4], folded]
+    return [one[0], one[1] or other[1], sorted({*one[2]} & {*other[2]}), folded]
+
+
+def align(one: list, other: list) -> list:
+    """The smallest wrapper of this kind that matches what either matches."""
+    return [sorted({*one[0], *other[0]})[:ENOUGH], _align_nodes(one[1], other[1])]
 
 
-def article_paths(wrapper: list) -> list[str]:
-    """Paths of the wrapper's elements whose text belongs to the article.
+def article_slots(wrapper: list) -> tuple[list[str], list[str]]:
+    """(paths of the elements that hold the article, path and digest of each text in them that is fixed).
 
-    That is all below article or main elements but furniture.  A host without
-    these has its article where most text stands: from the root, the search
-    goes down as long as one child holds over half of the text.
+    The article is what varies below article or main elements, or anywhere in
+    templates without these, but not in furniture.  Text counts as fixed if
+    all of at least ``ENOUGH`` different pages have it in the same element.
     """
-    def walk(node: list, path: tuple) -> Iterator[tuple[tuple, list]]:
-        yield path, node
-        for child in node[5]:
+    def walk(node: list, path: tuple, inside: bool, always: bool) -> Iterator[tuple[str, bool, list]]:
+        inside, always = inside or node[0] in ARTICLE, always and not node[1]
+        yield "/".join(path), inside, node[2] if always else []
+        for child in node[3]:
             if not child[0].endswith("!"):
-                yield from walk(child, (*path, child[0]))
-
-    nodes = list(walk(wrapper, ()))
-    roots = [(path, node) for path, node in nodes if path and path[-1] in ARTICLE]
-    if not roots:
-        def size(node: list) -> int:
-            return node[4] + sum(size(child) for child in node[5] if not child[0].endswith("!"))
+                yield from walk(child, (*path, child[0]), inside, always)
 
-        path, node = (), wrapper
-        while True:
-            inner = [x for x in node[5] if not x[0].endswith("!") and x[5] and 2 * size(x) > size(node)]
-            if not inner:
-                break
-            path, node = (*path, inner[0][0]), inner[0]
-        roots = [(path, node)]
-    return sorted({"/".join(below) for path, node in roots for below, _ in walk(node, path)})
+    pages, root = wrapper
+    nodes = list(walk(root, (), False, len(pages) >= ENOUGH))
+    marked = any(inside for _, inside, _ in nodes)
+    chosen = [(path, fixed) for path, inside, fixed in nodes if inside or not marked]
+    return sorted({path for path, _ in chosen}), sorted({f"{path} {text}" for path, fixed in chosen for text in fixed})
 
 
 def _fold(wrappers: Iterator[str]) -> str:
@@ -200,53 +218,64 @@ def _fold(wrappers: Iterator[str]) -> str:
     return json.dumps(merged)
 
 
-def host_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, paths): the article paths of each host, from all its pages.
+def template_wrappers(pages: DataFrame) -> DataFrame:
+    """(host, template, paths, fixed): the article slots of each template, from all its pages.
 
     Every task aligns its own pages first, and tasks' wrappers meet in two
     steps, so that a host with a third of all pages is no burden to one task.
     """
     def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict[str, list] = {}
+        held: dict[tuple[str, str], list] = {}
         for batch in batches:
             for host, page in zip(batch["host"], batch["html"], strict=True):
-                found = page_wrapper(page)
-                held[host] = align(held[host], found) if host in held else found
-        yield pd.DataFrame({"host": list(held), "wrapper": [json.dumps(x) for x in held.values()]}, dtype="str")
+                blocks = list(text_blocks(page))
+                key, found = (host, template_of(blocks)), page_wrapper(blocks)
+                held[key] = align(held[key], found) if key in held else found
+        hosts, templates = ([key[k] for key in held] for k in (0, 1))
+        yield pd.DataFrame({"host": hosts, "template": templates, "wrapper": [json.dumps(x) for x in held.values()]}, dtype="str")
 
     def merged(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [key[0]], "wrapper": [_fold(iter(group["wrapper"]))]})
+        return pd.DataFrame({"host": [key[0]], "template": [key[1]], "wrapper": [_fold(iter(group["wrapper"]))]})
 
     def final(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [key[0]], "paths": [article_paths(json.loads(_fold(iter(group["wrapper"]))))]})
+        paths, fixed = article_slots(json.loads(_fold(iter(group["wrapper"]))))
+        return pd.DataFrame({"host": [key[0]], "template": [key[1]], "paths": [paths], "fixed": [fixed]})
 
-    parts = pages.select("host", "html").mapInPandas(local, "host string, wrapper string")
-    salted = parts.withColumn("part", F.spark_partition_id() % 64).groupBy("host", "part")
-    return salted.applyInPandas(merged, "host string, wrapper string").groupBy("host").applyInPandas(
-        final, "host string, paths array<string>"
+    parts = pages.select("host", "html").mapInPandas(local, "host string, template string, wrapper string")
+    salted = parts.withColumn("part", F.spark_partition_id() % 64).groupBy("host", "template", "part")
+    return salted.applyInPandas(merged, "host string, template string, wrapper string").groupBy("host", "template").applyInPandas(
+        final, "host string, template string, paths array<string>, fixed array<string>"
     )
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Adds ``text``, the main text of each page's ``html``; empty for null, empty and textless pages.
 
-    Pages without a host in ``url`` share a wrapper.  Repeated rows stay.
+    Pages without a host in ``url`` count as one host.  Repeated rows stay.
     """
     share_package(pages.sparkSession)
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1), F.lit("")))
     hosted = pages.withColumn("host", host)
 
     @F.pandas_udf("string")
-    def article(page: pd.Series, paths: pd.Series) -> pd.Series:
-        known: dict = {}
+    def template(page: pd.Series) -> pd.Series:
+        return pd.Series([template_of(list(text_blocks(source))) for source in page], dtype="object")
+
+    @F.pandas_udf("string")
+    def article(page: pd.Series, paths: pd.Series, fixed: pd.Series) -> pd.Series:
         texts = []
-        for source, chosen in zip(page, paths, strict=True):
-            wanted = known.setdefault(tuple(chosen), frozenset(chosen))
-            texts.append(" ".join(text for path, text in text_blocks(source) if "/".join(path) in wanted))
+        for source, chosen, same in zip(page, paths, fixed, strict=True):
+            wanted, left_out = set(chosen), set(same)
+            found = ((text, "/".join(path)) for path, text in text_blocks(source))
+            texts.append(" ".join(
+                text for text, path in found if path in wanted and not (left_out and f"{path} {_digest(text)}" in left_out)
+            ))
         return pd.Series(texts, dtype="object")
 
-    joined = hosted.join(host_wrappers(hosted), "host")
-    return joined.withColumn("text", article("html", "paths")).select(*pages.columns, "text")
+    # Marked as not deterministic, so that the join's null filter does not parse every page once more.
+    keyed = hosted.withColumn("template", template.asNondeterministic()("html"))
+    joined = keyed.join(template_wrappers(hosted), ["host", "template"])
+    return joined.withColumn("text", article("html", "paths", "fixed")).select(*pages.columns, "text")
 
 
 def page_text_report(spark: SparkSession, folder: str) -> DataFrame:

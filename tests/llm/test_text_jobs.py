@@ -225,6 +225,16 @@ def test_page_text(spark):
     assert {r.page_id: r.text for r in found.collect()} == {1: "T A & bc d", 2: "A & bc d", 3: "", 4: "", 5: "plain text"}
 
 
+def test_page_text_of_each_template(spark):
+    with_article = "<body><div>Shop</div><article><p>story {0}</p><p>Read on every page</p></article><div>more {0}</div>"
+    without = "<body><div><p>Our company</p><p>a rather long report {0}</p></div><section><p>part two {0}</p></section>"
+    rows = [(k, "http://a.example/", (with_article if k < 5 else without).format(k)) for k in range(9)]
+    rows += [(k, "http://b.example/", "<body><p>the only text here") for k in range(10, 15)]
+    found = wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    expected = {k: f"story {k}" if k < 5 else f"a rather long report {k} part two {k}" for k in range(9)}
+    assert {r.page_id: r.text for r in found.collect()} == expected | dict.fromkeys(range(10, 15), "the only text here")
+
+
 def test_page_text_under_layout_names(spark):
     page = "<html class='no-comments'><body id='page' class='right-sidebar'><div>The text</div><div class='sidebar'>menu</div>"
     pages = spark.createDataFrame([(1, "http://a.example/1", page)], "page_id long, url string, html string")
