@@ -23,8 +23,8 @@ from gbhours.operators.components import connected_components
 from gbhours.session import Scratch, share_package
 
 COSINE = 0.95
-#: Pivots are drawn in proportion to the root of the table's size, up to a bound.
-MIN_PIVOTS, MAX_PIVOTS = 16, 2048
+#: The number of pivots grows with the root of the table's size, up to a bound; each is chosen from several candidates.
+MIN_PIVOTS, MAX_PIVOTS, CANDIDATES = 16, 2048, 4
 NEAREST, SHARED = 8, 2
 #: Vectors of a list that one task compares with each other, or with as many others.
 BLOCK = 1500
@@ -42,16 +42,33 @@ def _unit(vector: list | None) -> np.ndarray | None:
     return values / np.linalg.norm(values)
 
 
+def far_apart(units: np.ndarray, size: int) -> np.ndarray:
+    """Up to ``size`` of the unit vectors, each the farthest from those before it, until all others are close to one."""
+    chosen, nearest = [], np.full(len(units), -np.inf)
+    while len(chosen) < min(size, len(units)):
+        farthest = int(nearest.argmin())
+        if nearest[farthest] >= COSINE:
+            break
+        chosen.append(farthest)
+        nearest = np.maximum(nearest, units @ units[farthest])
+    return units[chosen]
+
+
 def choose_pivots(embeddings: DataFrame) -> np.ndarray:
-    """At most ``MAX_PIVOTS`` distinct unit vectors, in an order that ids alone decide."""
+    """At most ``MAX_PIVOTS`` unit vectors that are far apart, from a sample that ids alone decide.
+
+    Near copies get few pivots, however many there are: between pivots inside
+    a dense group, noise would decide which are nearest to its members.
+    """
     n = embeddings.count()
     size = int(min(MAX_PIVOTS, max(MIN_PIVOTS, 2 * n**0.5)))
-    drawn = embeddings.where(F.size("embedding") > 0).orderBy(F.xxhash64("vec_id"), "vec_id").limit(size).select("embedding").collect()
+    order = embeddings.where(F.size("embedding") > 0).orderBy(F.xxhash64("vec_id"), "vec_id")
+    drawn = order.limit(CANDIDATES * size).select("embedding").collect()
     units = {unit.tobytes(): unit for row in drawn if (unit := _unit(row[0])) is not None}
-    pivots = np.zeros((len(units), max(map(len, units.values()), default=1)))
-    for row, unit in zip(pivots, units.values(), strict=True):
+    candidates = np.zeros((len(units), max(map(len, units.values()), default=1)))
+    for row, unit in zip(candidates, units.values(), strict=True):
         row[: len(unit)] = unit
-    return pivots
+    return far_apart(candidates, size)
 
 
 def describe(embeddings: DataFrame, pivots: np.ndarray) -> DataFrame:

@@ -217,6 +217,17 @@ def test_similar_vectors(spark):
     assert all((found[k].n_links, found[k].component_id, found[k].kept) == (0, k, True) for k in (*range(10, 30), *range(90, 96)))
 
 
+def test_similar_vectors_in_one_large_group(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(1500, 16))
+    vectors[:500] = vectors[0] + 0.15 * rng.normal(size=(500, 16))  # near copies, all different
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    links = int((units @ units.T >= embeddings.COSINE).sum()) - len(units)
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = sum(r.n_links for r in embeddings.similar_vectors(rows).collect())
+    assert 0.99 * links <= found <= links
+
+
 def test_page_text(spark):
     page = "<html><nav>menu</nav>{}<p>A &amp; <b>b</b>c<p>d<div class='ad'>buy</div>{}<footer>end</footer>"
     rows = [(1, "http://a.example/1", page.format("<article><h1>T</h1>", "</article>")), (2, "http://b.example", page.format("<div>", "</div>")),
