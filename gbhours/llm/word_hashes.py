@@ -39,7 +39,7 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> n
 
 
 @lru_cache(maxsize=2)
-def _byte_values(fold_case: bool) -> np.ndarray:
+def byte_values(fold_case: bool = False) -> np.ndarray:
     table = mix(np.arange(1, 257, dtype=U) * U(FACTOR))
     if fold_case:
         table[ord("A") : ord("Z") + 1] = table[ord("a") : ord("z") + 1]
@@ -73,7 +73,7 @@ def words_of(data: np.ndarray, borders: np.ndarray, fold_case: bool = False) ->
     after = np.concatenate([inside[1:], [False]])
     after[borders[1:] - 1] = False
     stops = np.flatnonzero(inside & ~after) + 1
-    values = _byte_values(fold_case)[data]
+    values = byte_values(fold_case)[data]
     return range_hashes(values, starts, stops), starts, stops, np.searchsorted(starts, borders)
 
 

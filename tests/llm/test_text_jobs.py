@@ -201,6 +201,22 @@ def test_token_files_and_packing(spark, documents, texts, nothing, tmp_path):
             assert packing.pack(nothing, definition).count() == 0
 
 
+@pytest.mark.parametrize("name", [token_files.TOKENIZER, packing.TOKENIZER])
+def test_fragments_give_the_ids_of_whole_texts(name, monkeypatch):
+    rng = random.Random(4)
+    signs = [*"ab Z9.,' \n\t\réß×—“Жщσ中　\u00a0½_\u0301\x1c", "'s", "'ll", "  ", "\r\n", "word ", " Word"]
+    texts = ["".join(rng.choice(signs) for _ in range(rng.randrange(40))) for _ in range(4000)]
+    texts += ["", "x" * 9000, "many words " * 3000, "<|endoftext|>"]
+    encoder = tokenize.WordTokenizer(tokenize.tokenizer_definition(name), 7)
+    expected = [[*e.ids, 7] for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    monkeypatch.setattr(tokenize, "PART_BYTES", 5000)  # long texts are cut, and the table overflows
+    monkeypatch.setattr(tokenize, "MAX_FRAGMENTS", 3000)
+    for _ in range(2):
+        ids, stops = encoder.encode(texts)
+        assert [ids[a:b].tolist() for a, b in zip(stops, stops[1:])] == expected
+    assert len(encoder.keys) <= 3000 + 5000
+
+
 def test_differencing_balances():
     sizes = np.random.default_rng(1).integers(1, 500, 600)
     sums = np.bincount(packing.balance(sizes, 70), sizes)
