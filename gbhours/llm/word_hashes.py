@@ -73,8 +73,14 @@ def words_of(data: np.ndarray, borders: np.ndarray, fold_case: bool = False) ->
     after = np.concatenate([inside[1:], [False]])
     after[borders[1:] - 1] = False
     stops = np.flatnonzero(inside & ~after) + 1
-    values = byte_values(fold_case)[data]
-    return range_hashes(values, starts, stops), starts, stops, np.searchsorted(starts, borders)
+    hashes, table = np.zeros(len(starts), U), byte_values(fold_case)
+    first = 0
+    while first < len(starts):  # in parts, as a long text's hashes take eight times its size
+        last = max(first + 1, int(np.searchsorted(stops, starts[first] + CHUNK_BYTES, "right")))
+        part, a = slice(first, last), starts[first]
+        hashes[part] = range_hashes(table[data[a : stops[last - 1]]], starts[part] - a, stops[part] - a)
+        first = last
+    return hashes, starts, stops, np.searchsorted(starts, borders)
 
 
 def windows_of(borders: np.ndarray, size: int) -> np.ndarray:
