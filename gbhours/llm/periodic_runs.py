@@ -59,7 +59,7 @@ def _pairs(windows: _Windows, texts: np.ndarray, alive: np.ndarray, size: int, e
     low = np.searchsorted(code, code[grid] + lag)
     last = np.minimum(alive[order[grid]] + 2 * lag - 1, windows.n)  # never beyond the window's own rank
     high = np.searchsorted(code, code[grid] - alive[order[grid]] + last, "right")
-    counts = high - low
+    counts = np.maximum(high - low, 0)  # the range may begin beyond the last value
     upto = np.cumsum(counts)
     first = np.repeat(alive[order[grid]], counts)
     second = alive[order[np.repeat(high - upto, counts) + np.arange(upto[-1] if len(upto) else 0)]]

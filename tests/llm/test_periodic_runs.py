@@ -53,6 +53,16 @@ def test_runs_equal_brute_force(spark):
     assert periodic_runs.periodic_runs(documents.limit(0)).count() == 0
 
 
+def test_short_texts_after_long_ones():
+    rng = random.Random(2)
+    texts = [rng.choices("abc", k=3000), *(rng.choices("ab", k=3) * rng.randint(4, 9) for _ in range(60))]
+    values = word_hashes.np.array([ord(w) for words in texts for w in words], word_hashes.U)
+    borders = word_hashes.np.cumsum([0, *map(len, texts)])
+    found = zip(*(part.tolist() for part in periodic_runs.find_runs(word_hashes.mix(values), borders)), strict=True)
+    expected = [(a + int(at), a + int(at) + n, q) for at, words in zip(borders, texts) for a, n, q in brute_force(words)]
+    assert list(found) == expected
+
+
 def test_words_of_long_texts_hash_like_those_of_short_ones(monkeypatch):
     rng = random.Random(1)
     data = " ".join("".join(rng.choices("abé", k=rng.randint(1, 9))) for _ in range(900)).encode()
