@@ -20,8 +20,6 @@ TIER_LABELS = tuple(label for _, label in TIER_BOUNDS) + (TOP_TIER,)
 # 3600 seconds per hour times 1024 MB per GB.
 MB_SECONDS_PER_GB_HOUR = 3686400
 
-EPOCH = "1970-01-01 00:00:00"
-
 
 def ntz(value: datetime | str) -> Column:
     """A TIMESTAMP_NTZ literal that does not depend on the session time zone."""
@@ -41,21 +39,19 @@ def zero_if_stopped(state: str, count: str) -> Column:
     return F.when(F.col(state) == "STOPPED", F.lit(0)).otherwise(F.col(count))
 
 
-def micros_between(start: Column, end: Column) -> Column:
-    """Microseconds from start to end, both TIMESTAMP_NTZ; the session's time zone plays no part."""
-    gap = end - start
-    minutes = (F.extract(F.lit("DAY"), gap) * 24 + F.extract(F.lit("HOUR"), gap)) * 60 + F.extract(F.lit("MINUTE"), gap)
-    return minutes.cast("bigint") * 60_000_000 + (F.extract(F.lit("SECOND"), gap) * 1_000_000).cast("bigint")
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from start to end as DECIMAL(18,6), both TIMESTAMP_NTZ; the session's time zone plays no part."""
+    return (end - start).cast("interval second").cast("decimal(18,6)")
 
 
-def whole_seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from start to end, rounded down for end >= start."""
-    return F.floor(micros_between(start, end) / 1_000_000).cast("bigint")
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from start to end, both TIMESTAMP_NTZ."""
+    return (seconds_between(start, end) * 1_000_000).cast("bigint")
 
 
-def micros_since_epoch(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 for a TIMESTAMP_NTZ column."""
-    return micros_between(ntz(EPOCH), ts)
+def whole_seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from start to end, rounded down."""
+    return F.floor(seconds_between(start, end)).cast("bigint")
 
 
 def hour_of(ts: Column) -> Column:

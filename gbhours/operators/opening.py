@@ -37,7 +37,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gbhours.functions.billing import is_billable, micros_since_epoch, ntz, zero_if_stopped
+from gbhours.functions.billing import is_billable, ntz, zero_if_stopped
 from gbhours.operators.events import LEDGER_COLUMNS
 from gbhours.operators.window import BillingWindows
 
@@ -68,22 +68,17 @@ def deciding_events(events: DataFrame, wins: BillingWindows) -> DataFrame:
     pv = is_billable("previous_state")
     ev = events.where(st | pv).select(*CANDIDATE_COLUMNS).withColumn("b", wins.bucket(ts))
     b = F.col("b")
-    key = micros_since_epoch(ts)
-
-    def tag(cond: Column, kind: str, sort_key: Column) -> Column:
-        return F.when(cond, F.struct(F.lit(kind).alias("kind"), sort_key.alias("key")))
-
     kinds = [
-        tag((b >= 0) & (b < k) & st & pv, FIRST, key),
-        tag((b >= 1) & pv & (ts > wins.bucket_start(b)), AFTER_EDGE, key),
-        tag((b <= k - 2) & st, BEFORE, -key),
+        F.when((b >= 0) & (b < k) & st & pv, FIRST),
+        F.when((b >= 1) & pv & (ts > wins.bucket_start(b)), AFTER_EDGE),
+        F.when((b <= k - 2) & st, BEFORE),
     ]
     if k >= 2:
-        kinds.append(tag((b >= 2) & pv, AFTER, key))
-    tagged = ev.select("*", F.explode(F.array(*kinds)).alias("t")).where(F.col("t").isNotNull())
-    tagged = tagged.select(*CANDIDATE_COLUMNS, "b", F.col("t.kind").alias("kind"), F.col("t.key").alias("key"))
-    order = Window.partitionBy("app_guid", "b", "kind").orderBy("key")
-    return tagged.withColumn("r", F.rank().over(order)).where(F.col("r") == 1).drop("r", "key")
+        kinds.append(F.when((b >= 2) & pv, AFTER))
+    tagged = ev.select("*", F.explode(F.array_compact(F.array(*kinds))).alias("kind"))
+    is_before = F.col("kind") == BEFORE  # the latest of these decides, the earliest of all others
+    order = Window.partitionBy("app_guid", "b", "kind").orderBy(F.when(~is_before, ts), F.when(is_before, ts).desc())
+    return tagged.withColumn("r", F.rank().over(order)).where(F.col("r") == 1).drop("r")
 
 
 def _yields(kind: Column) -> Column:
@@ -151,15 +146,16 @@ def choose_openings(entries: DataFrame, wins: BillingWindows) -> DataFrame:
         entry_if(AFTER).alias("after_e"),
         entry_if(BEFORE).alias("before_e"),
     )
-    empty = F.lit(None).cast(spread.schema["first_e"].dataType)
-    grid = (
-        entries.select("app_guid")
-        .distinct()
-        .select("app_guid", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("b"))
-        .select("app_guid", "b", F.lit(True).alias("grid"), *[empty.alias(c) for c in ("first_e", "edge_e", "after_e", "before_e")])
-    )
+    found = ("first_e", "edge_e", "after_e", "before_e")
+    # One of an app's entries brings the app's grid rows along, so that the log is read once.
+    leads = F.row_number().over(Window.partitionBy("app_guid").orderBy("b")) == 1
+    entry = F.struct("b", "grid", *found)
+    empty = [F.lit(None).cast(spread.schema[c].dataType).alias(c) for c in found]
+    grid = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda w: F.struct(w.alias("b"), F.lit(True).alias("grid"), *empty))
+    rows = F.when(F.col("leads"), F.concat(F.array(entry), grid)).otherwise(F.array(entry))
+    spread = spread.withColumn("leads", leads).select("app_guid", F.inline(rows))
     by_app = Window.partitionBy("app_guid").orderBy("b")
-    framed = spread.unionByName(grid).select(
+    framed = spread.select(
         "app_guid",
         "b",
         "grid",

@@ -24,6 +24,9 @@ from gbhours.functions.billing import ntz
 
 DEFAULT_END = datetime(2026, 3, 15)
 
+#: With more windows, comparisons nested in the generated code would make it too long to be compiled.
+NESTED_BOUNDS = 32
+
 
 @dataclass(frozen=True)
 class Length:
@@ -115,14 +118,28 @@ class BillingWindows:
         return F.array(*[ntz(b) for b in self.bounds])
 
     def bucket(self, ts: Column) -> Column:
-        """Bucket of a timestamp: -1 before the first window, K at or after the last end."""
-        if self.count == 1:
-            return (
-                F.when(ts < ntz(self.bounds[0]), F.lit(-1))
-                .when(ts < ntz(self.bounds[1]), F.lit(0))
-                .otherwise(F.lit(1))
-            )
-        return F.size(F.filter(self.bounds_array(), lambda b: b <= ts)) - 1
+        """Bucket of a timestamp: -1 before the first window, K at or after the last end.
+
+        The boundaries are searched by halving, so that an event costs the
+        logarithm of their number.
+        """
+        if self.count < NESTED_BOUNDS:
+            return self._nested(ts, 0, len(self.bounds))
+        bounds = self.bounds_array()
+        steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(self.bounds).bit_length()))])
+
+        def halve(passed: Column, step: Column) -> Column:
+            return F.when(F.get(bounds, passed + step - 1) <= ts, passed + step).otherwise(passed)
+
+        return F.when(ts.isNotNull(), F.aggregate(steps, F.lit(0), halve) - 1)
+
+    def _nested(self, ts: Column, low: int, high: int) -> Column:
+        """The bucket as nested comparisons, when between ``low`` and ``high`` boundaries have passed."""
+        if low == high:
+            return F.lit(low - 1)
+        middle = (low + high) // 2
+        later = self._nested(ts, middle + 1, high)
+        return F.when(ts < ntz(self.bounds[middle]), self._nested(ts, low, middle)).when(ts.isNotNull(), later)
 
     def start_of(self, w: Column) -> Column:
         if self.count == 1:

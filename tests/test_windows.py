@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from bisect import bisect_right
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -83,3 +84,13 @@ def test_daily_report_job_matches_single_day_jobs(spark, small_dir):
         for r in jobs.usage_report(spark, small_dir, wins).collect():
             expected.append((date(2026, 2, d), r["org_name"], r["space_name"], r["total_gb_hours"]))
     assert got == sorted(expected)
+
+
+def test_buckets_of_few_and_many_windows(spark):
+    first = datetime(2026, 1, 1)
+    for count in (1, 2, 5, 31, 32, 63, 64, 200):
+        wins = BillingWindows(tuple(first + timedelta(hours=7 * k) for k in range(count + 1)))
+        times = [t + timedelta(microseconds=d) for t in wins.bounds for d in (-1, 0, 1)]
+        rows = spark.createDataFrame([(t,) for t in [*times, None]], "ts timestamp_ntz")
+        found = {r.ts: r.b for r in rows.select("ts", wins.bucket(F.col("ts")).alias("b")).collect()}
+        assert found == {t: bisect_right(wins.bounds, t) - 1 for t in times} | {None: None}
