@@ -28,6 +28,8 @@ MIN_PIVOTS, MAX_PIVOTS, CANDIDATES = 16, 2048, 4
 NEAREST, SHARED = 8, 2
 #: Vectors of a list that one task compares with each other, or with as many others.
 BLOCK = 1500
+#: Pairs whose vectors are copied at once.
+VERIFIED = 20_000
 
 
 def _unit(vector: list | None) -> np.ndarray | None:
@@ -114,7 +116,10 @@ def _list_links(pivot: int, one: int, two: int, rows: pa.Table, cosine: float) -
         left, right = (np.frombuffer(b"".join(units[k] for k in side)).reshape(len(side), -1) for side in (a, b))
         near = left.astype(np.float32) @ right.astype(np.float32).T >= cosine - 1e-4
         x, y = np.nonzero(near)
-        exact = np.einsum("ij,ij->i", left[x], right[y]) >= cosine
+        exact = np.empty(len(x), bool)
+        for start in range(0, len(x), VERIFIED):
+            part = slice(start, start + VERIFIED)
+            exact[part] = np.einsum("ij,ij->i", left[x[part]], right[y[part]]) >= cosine
         found.append((a[x[exact]], b[y[exact]]))
     if not found:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -122,8 +127,8 @@ def _list_links(pivot: int, one: int, two: int, rows: pa.Table, cosine: float) -
     if one == two:
         x, y = x[x < y], y[x < y]
     keep = np.zeros(len(x), bool)
-    for start in range(0, len(x), 100_000):
-        part = slice(start, start + 100_000)
+    for start in range(0, len(x), VERIFIED):
+        part = slice(start, start + VERIFIED)
         both = (nearest[x[part], :, None] == nearest[y[part], None, :]).any(axis=2)
         first = np.where(both, nearest[x[part]], np.iinfo(np.int64).max).min(axis=1)
         keep[part] = (both.sum(axis=1) >= min(SHARED, nearest.shape[1])) & (first == pivot)

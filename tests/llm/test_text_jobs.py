@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gbhours.llm import (
@@ -244,6 +246,18 @@ def test_similar_vectors_in_one_large_group(spark):
     assert 0.99 * links <= found <= links
 
 
+def test_blocks_of_near_copies_link_in_little_memory():
+    rng = np.random.default_rng(6)
+    units = 1 + 0.01 * rng.normal(size=(2 * embeddings.BLOCK, 64))
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    rows = pa.table({"block": np.repeat([0, 1], embeddings.BLOCK), "unit": [u.tobytes() for u in units], "nearest": [[3, 5]] * len(units)})
+    tracemalloc.start()
+    x, y = embeddings._list_links(3, 0, 1, rows, embeddings.COSINE)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(x) == embeddings.BLOCK**2 == len(set(zip(x.tolist(), y.tolist()))) and peak < 400e6
+
+
 def test_page_text(spark):
     page = "<html><nav>menu</nav>{}<p>A &amp; <b>b</b>c<p>d<div class='ad'>buy</div>{}<footer>end</footer>"
     rows = [(1, "http://a.example/1", page.format("<article><h1>T</h1>", "</article>")), (2, "http://b.example", page.format("<div>", "</div>")),
