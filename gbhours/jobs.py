@@ -484,7 +484,7 @@ def prune_event_log(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT
     events.withColumn("part", part).write.partitionBy("part").parquet(f"{target}/{version}")
     versioned.write_pointer(spark, target, version)
     return spark.read.schema(events.schema.add("part", "string")).parquet(f"{target}/{version}").where("part = 'log'").select(
-        "guid", "created_at", "reason"
+        "guid", "app_guid", "created_at", "reason"
     )
 
 

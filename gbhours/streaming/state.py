@@ -1,4 +1,4 @@
-"""Streaming aggregations over the event log kept current in versioned tables.
+"""Streaming aggregations over the event log kept current in bucketed tables.
 
 ``latest_app_state``
     Each app's current allocation: the billable event with the greatest
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from gbhours.functions.billing import is_billable
 from gbhours.sources.tables import EVENT_SCHEMA
-from gbhours.sources.versioned import VersionedTable
-from gbhours.streaming.common import run_until_caught_up, state_dir, table_stream
+from gbhours.sources.bucketed import BucketedTable
+from gbhours.streaming.common import run_until_caught_up, state_dir, state_table, table_stream
 
 LATEST_FIELDS = ("guid", "state", "memory_in_mb_per_instance", "instance_count", "org_guid", "space_name")
 LATEST_SCHEMA = (
@@ -36,18 +36,15 @@ def _latest(df: DataFrame) -> DataFrame:
     )
 
 
-def latest_app_state(spark: SparkSession, folder: str, max_files: int | None = None) -> VersionedTable:
+def latest_app_state(spark: SparkSession, folder: str, max_files: int | None = None) -> BucketedTable:
     base = state_dir(spark, "latest_app_state", folder)
-    table = VersionedTable(spark, f"{base}/table", LATEST_SCHEMA)
+    table = state_table(spark, f"{base}/table", LATEST_SCHEMA)
     events = table_stream(spark, folder, "app_usage_events", EVENT_SCHEMA, max_files)
     changed = _latest(events.where(is_billable("state")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = table.read()
         # The stored row and the batch's row compete; the later (time, guid) wins.
-        table.replace(_latest(current.withColumnRenamed("last_event_at", "created_at").unionByName(
-            batch.withColumnRenamed("last_event_at", "created_at")
-        )))
+        table.revise(batch, lambda current, new: _latest(current.unionByName(new).withColumnRenamed("last_event_at", "created_at")))
 
     query = (
         changed.writeStream.outputMode("update")
@@ -64,9 +61,10 @@ def ten_minute_start(ts):
     return F.window(ts, "10 minutes").start.cast("timestamp_ntz")
 
 
-def event_counts(spark: SparkSession, folder: str, max_files: int | None = None) -> VersionedTable:
+def event_counts(spark: SparkSession, folder: str, max_files: int | None = None) -> BucketedTable:
     base = state_dir(spark, "event_counts", folder)
-    table = VersionedTable(spark, f"{base}/table", COUNTS_SCHEMA)
+    # Most events are recent, so a batch touches the buckets of few days.
+    table = state_table(spark, f"{base}/table", COUNTS_SCHEMA, F.date_format("window_start", "yyyy-MM-dd"))
     events = table_stream(spark, folder, "app_usage_events", EVENT_SCHEMA, max_files)
     per_app = events.groupBy(
         ten_minute_start(F.col("created_at")).alias("window_start"), "org_guid", "app_guid"
