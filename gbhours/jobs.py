@@ -19,12 +19,14 @@ from gbhours.operators import events as ev_ops
 from gbhours.operators import inventory as inv_ops
 from gbhours.operators import ledger as ledger_ops
 from gbhours.operators import report as report_ops
+from gbhours.functions.billing import ntz
 from gbhours.operators.window import DEFAULT_END, DEFAULT_WINDOW, BillingWindows, report_window as window_counts
 from gbhours.plans import corrections, environments, report_run, trends
+from gbhours.plans.snapshots import EventStore
 from gbhours.plans.billing import BillingPlan, single, with_window_bounds
 from gbhours.sources import dumps, loader, versioned
-from gbhours.session import materialize, output_dir
-from gbhours.sources.tables import EVENT_SCHEMA, Tables
+from gbhours.session import Scratch, materialize, output_dir
+from gbhours.sources.tables import EVENT_DDL, Tables
 from gbhours.streaming import ingest, late, revisions, state
 
 
@@ -371,8 +373,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def stream_ingest_dumps(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest event dump lines as a stream; returns the event table's rows."""
     target, _ = ingest.ingest_dumps(spark, folder)
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA.fields)
-    return _read_or_empty(spark, target, f"{fields}, source_file string, line_no bigint")
+    return _read_or_empty(spark, target, f"{EVENT_DDL}, source_file string, line_no bigint")
 
 
 def stream_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -471,6 +472,24 @@ def report_corrections(
     return corrections.report_corrections(plan, Tables(spark, folder).event_deliveries, issued_at or plan.wins.t_end)
 
 
+def report_from_snapshot(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
+    """The chargeback report, read from what each app ran at a fixed date and the events since.
+
+    Fills a new event store as a metering system would: with the events that
+    had arrived when the window opened, then a snapshot, then all others,
+    late ones included.
+    """
+    plan = _plan(spark, folder, wins)
+    opened = plan.wins.t_start
+    known = Tables(spark, folder).event_deliveries.where(F.col("arrived_at") <= ntz(opened)).select(F.col("event_guid").alias("guid"))
+    store = EventStore(spark, Scratch(spark, "event-store").folder)
+    store.add(plan.events.join(known, "guid", "left_semi"), "before")
+    store.take_snapshot(opened)
+    store.add(plan.events.join(known, "guid", "left_anti"), "after")
+    plan.events = store.events_for(plan.wins)
+    return report_ops.sort_report(plan.usage_report).select(*report_ops.REPORT_COLUMNS)
+
+
 def prune_event_log(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_WINDOW.t_start) -> DataFrame:
     """Write the events that reports from ``cutoff`` on need as a new log, and all others to an archive beside it.
 

@@ -88,6 +88,7 @@ def struct_of(fields) -> T.StructType:
 EVENT_SCHEMA = struct_of(EVENT_FIELDS)
 ORG_SCHEMA = struct_of(ORG_FIELDS)
 INVENTORY_SCHEMA = struct_of(INVENTORY_FIELDS)
+EVENT_DDL = ", ".join(f"{name} {dtype.simpleString()}" for name, dtype in EVENT_FIELDS)
 EVENT_COLUMNS = tuple(name for name, _ in EVENT_FIELDS)
 ORG_COLUMNS = tuple(name for name, _ in ORG_FIELDS)
 INVENTORY_COLUMNS = tuple(name for name, _ in INVENTORY_FIELDS)
