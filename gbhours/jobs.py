@@ -22,6 +22,7 @@ from gbhours.operators import report as report_ops
 from gbhours.functions.billing import ntz
 from gbhours.operators.window import DEFAULT_END, DEFAULT_WINDOW, BillingWindows, report_window as window_counts
 from gbhours.plans import corrections, environments, report_run, trends
+from gbhours.plans.daily_sums import DailySums, days_of
 from gbhours.plans.snapshots import EventStore
 from gbhours.plans.billing import BillingPlan, single, with_window_bounds
 from gbhours.sources import dumps, loader, versioned
@@ -178,6 +179,17 @@ def daily_org_usage(
     )
 
 
+def daily_usage_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The report of every day on record, from sums that are stored once for each app and day."""
+    plan = _plan(spark, folder)
+    sums = DailySums(spark, Scratch(spark, "daily-sums").folder)
+    sums.store(plan.events)
+    plan.wins = days_of(plan.events)
+    plan.app_mb_seconds = sums.app_mb_seconds(plan.inventory, plan.wins)
+    day = plan.wins.start_of(F.col("w")).cast("date").alias("day")
+    return plan.usage_report.select(day, "org_name", "space_name", "total_gb_hours")
+
+
 def org_usage_change(spark: SparkSession, folder: str, last_end: datetime = DEFAULT_END) -> DataFrame:
     """Each organization's total GB-hours in the month before ``last_end`` against the month before that."""
     wins = BillingWindows.monthly(last_end, 2)

@@ -187,7 +187,12 @@ def event_openings(events: DataFrame, wins: BillingWindows) -> DataFrame:
     scanned once; no join back to it is needed because the tied rows'
     allocations travel with the per-app summary.
     """
-    chosen = choose_openings(summarise_deciding(deciding_events(events, wins)), wins)
+    return opening_rows(summarise_deciding(deciding_events(events, wins)), wins)
+
+
+def opening_rows(entries: DataFrame, wins: BillingWindows) -> DataFrame:
+    """The ledger rows of the openings that summarised deciding events give."""
+    chosen = choose_openings(entries, wins)
     rows = chosen.select("app_guid", "w", "rule", F.explode("vals").alias("v"))
     return rows.select(
         "w",
