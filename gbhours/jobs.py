@@ -21,7 +21,7 @@ from gbhours.operators import ledger as ledger_ops
 from gbhours.operators import report as report_ops
 from gbhours.functions.billing import ntz
 from gbhours.operators.window import DEFAULT_END, DEFAULT_WINDOW, BillingWindows, report_window as window_counts
-from gbhours.plans import corrections, environments, report_run, trends
+from gbhours.plans import corrections, environments, itemized, report_run, trends
 from gbhours.plans.daily_sums import DailySums, days_of
 from gbhours.plans.snapshots import EventStore
 from gbhours.plans.billing import BillingPlan, single, with_window_bounds
@@ -476,6 +476,18 @@ def billing_reconciliation(spark: SparkSession, folder: str, wins: BillingWindow
     return reconciliation.billing_reconciliation(single(plan.app_mb_seconds), steps, plan.wins)
 
 
+def explain_report(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
+    """What each figure of the bill is made of: the events and inventory entries behind it, with their amounts."""
+    return single(itemized.explain_report(_plan(spark, folder, wins)))
+
+
+def itemized_bill(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
+    """Each organization's bill by app, stored under the output folder so that it can be read alone."""
+    path = output_dir(spark, "itemized-bills")
+    itemized.store_bills(single(itemized.itemized_bill(_plan(spark, folder, wins), Tables(spark, folder).apps)), path)
+    return itemized.read_bills(spark, path)
+
+
 def report_corrections(
     spark: SparkSession, folder: str, wins: BillingWindows | None = None, issued_at: datetime | None = None
 ) -> DataFrame:

@@ -39,10 +39,11 @@ WINDOW_EVENT_COLUMNS = (
 )
 
 
-def window_events(events: DataFrame, wins: BillingWindows) -> DataFrame:
+def window_events(events: DataFrame, wins: BillingWindows, keep: tuple[str, ...] = ()) -> DataFrame:
     """Billable in-window events, stopped sides zeroed, with seconds left to the window end.
 
-    Output has a window index ``w`` plus the window-event columns.  The
+    Output has a window index ``w`` plus the window-event columns, and those
+    named in ``keep``.  The
     time bounds are plain literal comparisons, so they reach the Parquet
     scan as pushed filters.
     """
@@ -62,10 +63,11 @@ def window_events(events: DataFrame, wins: BillingWindows) -> DataFrame:
         "memory_in_mb_per_instance",
         zero_if_stopped("state", "instance_count").alias("instance_count"),
         whole_seconds_between(F.col("created_at"), wins.end_of(F.col("w"))).alias("dt"),
+        *keep,
     )
 
 
-def signed_deltas(in_window: DataFrame) -> DataFrame:
+def signed_deltas(in_window: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """A retraction and an addition per in-window event, as a distinct set.
 
     The retraction carries the previous state and memory with the
@@ -84,8 +86,8 @@ def signed_deltas(in_window: DataFrame) -> DataFrame:
             F.col("instance_count").alias("instance_count"),
         ),
     )
-    unpivoted = in_window.select("w", "created_at", "app_guid", "org_guid", "space_name", "dt", F.inline(sides))
-    return unpivoted.select("w", *LEDGER_COLUMNS).distinct()
+    unpivoted = in_window.select("w", "created_at", "app_guid", "org_guid", "space_name", "dt", *keep, F.inline(sides))
+    return unpivoted.select("w", *LEDGER_COLUMNS, *keep).distinct()
 
 
 def boundary_times(events: DataFrame, wins: BillingWindows) -> DataFrame:

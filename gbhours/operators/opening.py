@@ -60,13 +60,13 @@ CANDIDATE_COLUMNS = (
 )
 
 
-def deciding_events(events: DataFrame, wins: BillingWindows) -> DataFrame:
+def deciding_events(events: DataFrame, wins: BillingWindows, keep: tuple[str, ...] = ()) -> DataFrame:
     """The tied extreme rows per (app, bucket, kind): the only events an opening can come from."""
     k = wins.count
     ts = F.col("created_at")
     st = is_billable("state")
     pv = is_billable("previous_state")
-    ev = events.where(st | pv).select(*CANDIDATE_COLUMNS).withColumn("b", wins.bucket(ts))
+    ev = events.where(st | pv).select(*CANDIDATE_COLUMNS, *keep).withColumn("b", wins.bucket(ts))
     b = F.col("b")
     kinds = [
         F.when((b >= 0) & (b < k) & st & pv, FIRST),
@@ -90,7 +90,7 @@ def _yields(kind: Column) -> Column:
     )
 
 
-def _opening_values(kind: Column) -> Column:
+def _opening_values(kind: Column, keep: tuple[str, ...]) -> Column:
     """The allocation a deciding row opens: place, state, memory and instance count."""
     is_first = kind == FIRST
     is_before = kind == BEFORE
@@ -105,10 +105,11 @@ def _opening_values(kind: Column) -> Column:
         .when(is_before, F.col("instance_count"))
         .otherwise(F.col("previous_instance_count"))
         .alias("instance_count"),
+        *keep,
     )
 
 
-def summarise_deciding(deciding: DataFrame) -> DataFrame:
+def summarise_deciding(deciding: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One entry per (app, bucket, kind): time, whether it opens, and the distinct allocations.
 
     The aggregate runs on the partitioning the rank already made.
@@ -118,7 +119,7 @@ def summarise_deciding(deciding: DataFrame) -> DataFrame:
     return deciding.groupBy("app_guid", "b", "kind").agg(
         F.min("created_at").alias("t"),
         F.max(yields).alias("yields"),
-        F.collect_set(F.when(yields, _opening_values(kind))).alias("vals"),
+        F.collect_set(F.when(yields, _opening_values(kind, keep))).alias("vals"),
     )
 
 
@@ -180,17 +181,18 @@ def choose_openings(entries: DataFrame, wins: BillingWindows) -> DataFrame:
     )
 
 
-def event_openings(events: DataFrame, wins: BillingWindows) -> DataFrame:
+def event_openings(events: DataFrame, wins: BillingWindows, keep: tuple[str, ...] = ()) -> DataFrame:
     """Opening rows from events (rules first_event, next_event, prior_event), distinct per rule.
 
-    Columns: ``w``, ``rule`` and the eight ledger columns.  The log is
+    Columns: ``w``, ``rule``, the eight ledger columns and the events' own
+    columns named in ``keep``.  The log is
     scanned once; no join back to it is needed because the tied rows'
     allocations travel with the per-app summary.
     """
-    return opening_rows(summarise_deciding(deciding_events(events, wins)), wins)
+    return opening_rows(summarise_deciding(deciding_events(events, wins, keep), keep), wins, keep)
 
 
-def opening_rows(entries: DataFrame, wins: BillingWindows) -> DataFrame:
+def opening_rows(entries: DataFrame, wins: BillingWindows, keep: tuple[str, ...] = ()) -> DataFrame:
     """The ledger rows of the openings that summarised deciding events give."""
     chosen = choose_openings(entries, wins)
     rows = chosen.select("app_guid", "w", "rule", F.explode("vals").alias("v"))
@@ -205,6 +207,7 @@ def opening_rows(entries: DataFrame, wins: BillingWindows) -> DataFrame:
         "v.memory_in_mb_per_instance",
         "v.instance_count",
         wins.interval_of(F.col("w")).alias("dt"),
+        *[f"v.{c}" for c in keep],
     )
 
 

@@ -9,10 +9,13 @@ with one conditional sum per tier (a single shuffle, no self-joins).
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gbhours.functions.billing import TIER_LABELS, round_gb_hours
+from gbhours.session import materialize
 
 # The platform's own organization, compared case-insensitively, is not billed.
 EXCLUDED_ORG_KEYS = ("paas",)
@@ -105,18 +108,32 @@ def csv_text(c: Column) -> Column:
     return F.when(needs_quotes, F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(c)
 
 
+def numbered(ordered: DataFrame, name: str, first: int = 1) -> DataFrame:
+    """Ordered rows with consecutive numbers, given without a task that sees all rows.
+
+    Sorting leaves one range of rows to each task.  Every row is stored with
+    its place in its range; the sizes of the ranges before it do the rest.
+    """
+    placed = materialize(ordered.select(F.monotonically_increasing_id().alias("place"), "*"), "numbered")
+    part = F.shiftright("place", 33)  # the upper bits name the task, the lower ones count its rows
+    sizes = sorted(placed.groupBy(part.alias("part")).count().collect())
+    starts = accumulate((size for _, size in sizes), initial=first)
+    offsets = ordered.sparkSession.createDataFrame(
+        [(task, start - (task << 33)) for (task, _), start in zip(sizes, starts)], "part bigint, offset bigint"
+    )
+    placed = placed.withColumn("part", part).join(F.broadcast(offsets), "part")  # one row for each task of the sort
+    return placed.select((F.col("place") + F.col("offset")).alias(name), *ordered.columns)
+
+
 def report_csv_lines(wide: DataFrame) -> DataFrame:
     """The report file as numbered text lines: the header, then one line per row in report order.
 
-    The report holds one row per org and space, so numbering it with one
-    ordered window is cheap compared with the event work upstream.
+    The rows are stored in order first; see :func:`numbered`.
     """
     fields = [csv_text(F.col("org_name")), csv_text(F.col("space_name"))]
     fields.append(F.coalesce(F.col("total_gb_hours").cast("string"), F.lit("")))
     fields += [F.coalesce(F.col(f"raw_{name}").cast("string"), F.lit("0")) for name in TIER_COLUMNS]
-    order = Window.orderBy("w", "name_key", "space_name")
-    rows = wide.select(
-        (F.row_number().over(order) + 1).cast("bigint").alias("line_no"), F.concat_ws(",", *fields).alias("line")
-    )
+    lines = wide.orderBy("w", "name_key", "space_name").select(F.concat_ws(",", *fields).alias("line"))
+    rows = numbered(lines, "line_no", first=2)
     header = wide.sparkSession.createDataFrame([(1, ",".join(REPORT_HEADER))], "line_no bigint, line string")
     return header.unionByName(rows)
