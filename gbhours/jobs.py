@@ -14,7 +14,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gbhours.operators import activity, approx, audit, families, intervals, reconciliation, retention
+from gbhours.operators import activity, approx, audit, buildpacks, families, intervals, reconciliation, retention
 from gbhours.operators import events as ev_ops
 from gbhours.operators import inventory as inv_ops
 from gbhours.operators import ledger as ledger_ops
@@ -347,6 +347,21 @@ def load_environments(spark: SparkSession, folder: str) -> DataFrame:
     return result.summary
 
 
+def salvage_dumps(spark: SparkSession, folder: str) -> DataFrame:
+    """Load what can be loaded of all dumps; returns what became of every line."""
+    return loader.salvage_environments(spark, Tables(spark, folder).dump_lines, output_dir(spark, "salvaged"))
+
+
+def ascii_dumps(spark: SparkSession, folder: str, environment: str = "local") -> DataFrame:
+    """Write one environment's dumps in pure ASCII, and read the files back."""
+    t = Tables(spark, folder)
+    lines = environments.environment_dump_lines(t.events, t.organizations, t.spaces, t.apps, t.processes, environment)
+    out = output_dir(spark, "ascii-dumps", environment)
+    environments.write_environment_dumps(lines.withColumn("line", dumps.as_ascii(F.col("line"))), out, environment)
+    read = environments.reread_lines(environments.read_dump_files(spark, out, f"_{environment}"))
+    return read.withColumnRenamed("source_file", "file")
+
+
 def report_from_dump_files(
     spark: SparkSession, folder: str, suffix: str = "*", wins: BillingWindows | None = None
 ) -> DataFrame:
@@ -488,6 +503,10 @@ def itemized_bill(spark: SparkSession, folder: str, wins: BillingWindows | None
     return itemized.read_bills(spark, path)
 
 
+def buildpack_usage(spark: SparkSession, folder: str, wins: BillingWindows | None = None) -> DataFrame:
+    return buildpacks.buildpack_usage(Tables(spark, folder).events, wins or DEFAULT_WINDOW)
+
+
 def report_corrections(
     spark: SparkSession, folder: str, wins: BillingWindows | None = None, issued_at: datetime | None = None
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from gbhours.functions.billing import MB_SECONDS_PER_GB_HOUR, micros_between, nt
 from gbhours.operators.window import BillingWindows
 
 
-def _gb_hours(mb_micros: str) -> str:
+def gb_hours_sql(mb_micros: str) -> str:
     """SQL for exact GB-hours, rounded half away from zero to hundredths, of a column of memory-microseconds."""
     unit = MB_SECONDS_PER_GB_HOUR * 1_000_000
     hundredths = f"(abs({mb_micros}) * 200 + {unit}) div {2 * unit}"
@@ -32,5 +32,5 @@ def billing_reconciliation(mb_seconds: DataFrame, intervals: DataFrame, wins: Bi
         "app_guid", "allocated", F.coalesce("billed", F.lit(0)).cast("decimal(33,0)").alias("billed")
     )
     return both.withColumn("difference", F.col("billed") - F.col("allocated")).selectExpr(
-        "app_guid", *(f"{_gb_hours(name)} AS {name}_gb_hours" for name in ("billed", "allocated", "difference"))
+        "app_guid", *(f"{gb_hours_sql(name)} AS {name}_gb_hours" for name in ("billed", "allocated", "difference"))
     )

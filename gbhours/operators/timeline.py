@@ -60,3 +60,15 @@ def running_total(df: DataFrame, key: str, ts: str, value: str, out: str) -> Dat
     totals = totals.select(key, day, F.coalesce(F.sum("_day_total").over(before), F.lit(0)).alias("_carried"))
     joined = rows.join(totals, on=[key, day], how="inner")
     return joined.select(*df.columns, (F.col("_carried") + F.col("_in_day")).alias(out))
+
+
+def latest_mark(df: DataFrame, key: str, ts: str, mark: str, out: str) -> DataFrame:
+    """Add ``out`` = the greatest ``mark`` of the key's rows with time <= ts; NULL marks do not count."""
+    day = "_day"
+    rows = df.withColumn(day, _day(ts))
+    in_day = Window.partitionBy(key, day).orderBy(ts).rangeBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_in_day", F.max(mark).over(in_day))
+    before = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    carried = df.withColumn(day, _day(ts)).groupBy(key, day).agg(F.max(mark).alias("_last"))
+    carried = carried.select(key, day, F.max("_last").over(before).alias("_carried"))
+    return rows.join(carried, [key, day]).select(*df.columns, F.coalesce("_in_day", "_carried").alias(out))

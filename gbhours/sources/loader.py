@@ -19,13 +19,14 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gbhours.session import materialize
 from gbhours.sources.versioned import read_pointer, write_pointer
-from gbhours.sources.dumps import KINDS, dump_violations, kind_of, loadable, parse_lines
+from gbhours.sources.dumps import KINDS, UNIQUE_GUID_KINDS, dump_violations, kind_of, loadable, parse_lines
 
 TARGET_TABLES = tuple(KINDS)
 
@@ -50,6 +51,60 @@ def read_loaded(spark: SparkSession, target: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{target.rstrip('/')}/{version}/{table}")
 
 
+def _replace_tables(spark: SparkSession, target: str, tables: dict[str, DataFrame], beside: dict[str, DataFrame] | None = None) -> str:
+    """Writes all tables, and what belongs beside them, as a new version and then switches to it."""
+    version = f"v-{uuid.uuid4().hex}"
+    for name, rows in (tables | (beside or {})).items():
+        if name == "app_usage_events":
+            rows = rows.repartitionByRange("created_at").sortWithinPartitions("created_at")
+        rows.write.mode("error").parquet(f"{target.rstrip('/')}/{version}/{name}")
+    write_pointer(spark, target, version)
+    return version
+
+
+QUARANTINE = "quarantine"
+
+
+def salvage_environments(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
+    """Loads what can be loaded of all dumps and returns the ``outcome`` of every line.
+
+    ``bad`` lines cannot be read.  Lines of events or organizations that
+    repeat a guid are compared: if all of its lines say the same, the first by
+    file and number is ``loaded`` and the others are each a ``copy``; if not,
+    all are in ``conflict``, for a person to choose.  Every other line is
+    ``loaded``.  The three tables are replaced together, with the bad and
+    conflicting lines and their reasons beside them as ``quarantine``.
+    """
+    lines = lines.dropDuplicates(["source_file", "line_no"])
+    parsed = {kind: materialize(parse_lines(lines, kind, keep=("line",)), f"parsed-{kind}") for kind in TARGET_TABLES}
+    place = F.struct("source_file", "line_no")
+    judged, tables = [], {}
+    for kind, rows in parsed.items():
+        good = F.col("field_count_ok") & ~F.col("bad_value") & ~F.col("null_required")
+        outcome = F.when(~good, "bad").otherwise("loaded")
+        if kind in UNIQUE_GUID_KINDS:
+            values = F.struct(*[name for name, _ in KINDS[kind][0]])
+            guids = rows.where(good).groupBy(F.col("guid").alias("repeated")).agg(
+                F.min(place).alias("first"), (F.min(values) == F.max(values)).alias("same"), F.count("*").alias("n")
+            ).where("n > 1")
+            rows = rows.join(guids, good & (F.col("guid") == F.col("repeated")), "left")
+            outcome = (
+                F.when(~good, "bad").when(F.col("repeated").isNull(), "loaded").when(~F.col("same"), "conflict")
+                .when(F.col("first") == place, "loaded").otherwise("copy")
+            )
+        found = materialize(rows.withColumn("outcome", outcome), f"judged-{kind}")
+        tables[kind] = found.where("outcome = 'loaded'").select(*[name for name, _ in KINDS[kind][0]])
+        judged.append(found.select("source_file", "line_no", "line", "outcome"))
+    unknown = lines.where(kind_of(F.col("source_file")).isNull())
+    judged.append(unknown.select("source_file", "line_no", "line", F.lit("bad").alias("outcome")))
+    outcomes = reduce(DataFrame.unionByName, judged)
+    reasons = dump_violations(lines, parsed).where("reason <> 'duplicate_guid'").select("source_file", "line_no", "reason")
+    texts = outcomes.where("outcome IN ('bad', 'conflict')").join(reasons, ["source_file", "line_no"], "left")
+    quarantine = texts.select("source_file", "line_no", "line", F.coalesce("reason", F.lit("conflicting_guid")).alias("reason"))
+    _replace_tables(spark, target, tables, {QUARANTINE: quarantine})
+    return outcomes.drop("line")
+
+
 def load_environments(spark: SparkSession, lines: DataFrame, target: str) -> LoadResult:
     """Validate all dumps, then replace the three tables together, or change nothing."""
     # Parse every kind once into the shared checkpoint folder; validation
@@ -79,15 +134,8 @@ def load_environments(spark: SparkSession, lines: DataFrame, target: str) -> Loa
     version = None
     loaded = {t: 0 for t in TARGET_TABLES}
     if not rejected:
-        version = f"v-{uuid.uuid4().hex}"
-        base = f"{target.rstrip('/')}/{version}"
-        for table in TARGET_TABLES:
-            rows = loadable(parsed[table], table).drop("source_file", "line_no")
-            if table == "app_usage_events":
-                rows = rows.repartitionByRange("created_at").sortWithinPartitions("created_at")
-            rows.write.mode("error").parquet(f"{base}/{table}")
-            loaded[table] = spark.read.parquet(f"{base}/{table}").count()
-        write_pointer(spark, target, version)
+        version = _replace_tables(spark, target, {t: loadable(parsed[t], t).drop("source_file", "line_no") for t in TARGET_TABLES})
+        loaded = {t: read_loaded(spark, target, t).count() for t in TARGET_TABLES}
     counts = spark.createDataFrame(list(loaded.items()), "table_name string, loaded bigint")
     summary = stats.join(counts, "table_name").select(
         "table_name",

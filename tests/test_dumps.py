@@ -7,6 +7,7 @@ import tempfile
 from datetime import datetime
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gbhours.plans import environments
 from gbhours.sources import dumps, loader
@@ -58,6 +59,13 @@ def test_escapes_decode(spark):
     assert got == ["a\\b", "a\tb", "AB", "q", None, "plain", ""]
 
 
+def test_codes_are_bytes_of_utf8(spark):
+    raw = ["caf\\303\\251", "\\xe4\\xB8\\xad", "é\\303\\251\\t\\\\303", "\\777A", "\\303", "\\xff"]
+    df = spark.createDataFrame([(r,) for r in raw], "raw string")
+    text = dumps.convert(dumps.decode_field(F.col("raw")), T.StringType())
+    assert [r[0] for r in df.select(text).collect()] == ["café", "中", "éé\t\\303", None, None, None]
+
+
 def _lines(spark, rows):
     return spark.createDataFrame(rows, "source_file string, line_no bigint, line string")
 
