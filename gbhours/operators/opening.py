@@ -231,8 +231,7 @@ def inventory_openings(inventory: DataFrame, events: DataFrame, wins: BillingWin
     k = wins.count
     changed = F.coalesce(F.col("updated_at"), F.col("created_at"))
     running = inventory.where((F.col("state") == "STARTED") & (F.col("instances") > 0))
-    starts = F.array(*[ntz(s) for s in wins.bounds[:-1]])
-    first_w = F.size(F.filter(starts, lambda s: s <= changed))
+    first_w = wins.bucket(changed) + 1
     running = running.where(first_w < k).select(
         "app_guid",
         "org_guid",

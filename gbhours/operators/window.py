@@ -14,6 +14,7 @@ opening allocation, so K windows cost one pass over the log instead of K.
 from __future__ import annotations
 
 import calendar
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 
@@ -60,6 +61,11 @@ def subtract(end: datetime, length: Length) -> datetime:
     return start - timedelta(days=length.days, seconds=length.seconds)
 
 
+def _constants(texts: Iterable[str], dtype: str) -> Column:
+    """An array of constants as one short expression; hundreds of them side by side would hold up the optimizer."""
+    return F.split(F.lit(",".join(texts)), ",").cast(f"array<{dtype}>")
+
+
 @dataclass(frozen=True)
 class BillingWindows:
     """Consecutive billing windows given by their ``K + 1`` sorted boundaries."""
@@ -115,7 +121,7 @@ class BillingWindows:
 
     # ---- column expressions ---------------------------------------------
     def bounds_array(self) -> Column:
-        return F.array(*[ntz(b) for b in self.bounds])
+        return _constants((b.isoformat(" ") for b in self.bounds), "timestamp_ntz")
 
     def bucket(self, ts: Column) -> Column:
         """Bucket of a timestamp: -1 before the first window, K at or after the last end.
@@ -160,7 +166,7 @@ class BillingWindows:
     def interval_of(self, w: Column) -> Column:
         if self.count == 1:
             return F.lit(self.interval_seconds(0)).cast("bigint")
-        return F.element_at(F.array(*[F.lit(self.interval_seconds(i)).cast("bigint") for i in range(self.count)]), w + 1)
+        return F.element_at(_constants((str(self.interval_seconds(i)) for i in range(self.count)), "bigint"), w + 1)
 
     def in_range(self, ts: Column) -> Column:
         """``s_0 <= ts < s_K`` as two literal comparisons that push down to Parquet."""
