@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gbhours.llm.tables import read_table
-from gbhours.session import share_package
+from gbhours.session import materialize, share_package
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -184,13 +184,14 @@ def align(one: list, other: list) -> list:
 def article_slots(wrapper: list) -> tuple[list[str], list[str]]:
     """(paths of the elements that hold the article, path and digest of each text in them that is fixed).
 
-    The article is what varies below article or main elements, or anywhere in
-    templates without these, but not in furniture.  Text counts as fixed if
-    all of at least ``ENOUGH`` different pages have it in the same element.
+    The article is all text below article or main elements that is not in
+    furniture.  In templates without these elements it is what varies: text
+    counts as fixed if all of at least ``ENOUGH`` different pages have it in
+    the same element.
     """
     def walk(node: list, path: tuple, inside: bool, always: bool) -> Iterator[tuple[str, bool, list]]:
         inside, always = inside or node[0] in ARTICLE, always and not node[1]
-        yield "/".join(path), inside, node[2] if always else []
+        yield "/".join(path), inside, node[2] if always and not inside else []
         for child in node[3]:
             if not child[0].endswith("!"):
                 yield from walk(child, (*path, child[0]), inside, always)
@@ -274,7 +275,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     # Marked as not deterministic, so that the join's null filter does not parse every page once more.
     keyed = hosted.withColumn("template", template.asNondeterministic()("html"))
-    joined = keyed.join(template_wrappers(hosted), ["host", "template"])
+    # Stored first: Spark then knows the size of the wrappers and leaves the pages where they are if these are few.
+    joined = keyed.join(materialize(template_wrappers(hosted), "wrappers"), ["host", "template"])
     return joined.withColumn("text", article("html", "paths", "fixed")).select(*pages.columns, "text")
 
 
