@@ -4,11 +4,13 @@ A stream of ids is cut into blocks that are coded independently, each from a
 fresh model and with its own check sum, so that any block can be read alone.
 All blocks of a stream advance in step, one id at a time, as numpy vectors.
 
-The model guesses the next id from the last two ids (order 2) and from the
-last one (order 1): it recalls what followed them before.  An event says
-which guess is right, or how many bits the id has (order 0), in which case
-the bits follow.  Event frequencies of the whole block and of the current
-context, the last event, are added up and adapt with every id.
+Three predictions compete for the next id.  Order 2 and order 1 each name one
+id: what last followed the two ids before, or the one before.  Order 0 gives
+every id of the block so far a share by its count.  An event says which of
+them to use, or that the id is new and follows in plain bits after its size.
+The shares of the events mix their counts in the whole block with those seen
+when the two guesses had been right as often as now.  Shares follow the
+counts every few ids, more rarely as a block grows and they settle.
 """
 
 from __future__ import annotations
@@ -22,95 +24,160 @@ MAX_BITS = 18  # larger ids could use up the interval in one step; vocabularies
 U = np.uint64
 WORD = U(32)
 LIMIT = U(1 << 32)
-SLOTS = 1 << 11
-GAIN, AGE_EVERY = 24, 64
+BY_TWO, BY_ONE, BY_COUNT, NEW = range(4)
+#: Shares of events are parts of 2 ** 12, those of the sizes of new ids parts of 2 ** 10.
+EVENT_BITS, SIZE_BITS = 12, 10
+WIDTH = BLOCK_IDS + 1
+
+
+def _shares(weights: np.ndarray, bits: int) -> np.ndarray:
+    """Running shares from 0 to 2 ** ``bits`` in each row, none of them empty."""
+    places = weights.shape[1]
+    sizes = 1 + weights * ((1 << bits) - places) // weights.sum(axis=1, keepdims=True)
+    starts = np.zeros((len(weights), places + 1), U)
+    starts[:, 1:] = np.cumsum(sizes, axis=1)
+    starts[:, -1] = 1 << bits
+    return starts
 
 
 class _Model:
-    """Guesses and event frequencies of ``lanes`` blocks side by side; ids of at most ``bits`` bits."""
+    """Predictions for ``lanes`` blocks side by side; ids are numbered by their first place in the block."""
 
     def __init__(self, lanes: int, bits: int):
-        self.events = 3 + bits  # order-2 guess, order-1 guess, ids of 0 to ``bits`` bits
-        self.lane = np.arange(lanes)
-        self.after_one = np.zeros(lanes * SLOTS, np.uint32)
-        self.after_two = np.zeros(lanes * SLOTS, np.uint32)
-        self.whole = np.ones((lanes, self.events), np.uint32)
-        self.local = np.ones((lanes * 3, self.events), np.uint32)
+        lane = np.arange(lanes)
+        self.base, self.row, self.contexts, self.size_row = lane * BLOCK_IDS, lane * WIDTH, lane * 16, lane * (bits + 2)
+        self.after_one = np.zeros(lanes * BLOCK_IDS, np.int32)  # a guess times 4, plus how often it was right of late
+        self.after_two = np.zeros(lanes * BLOCK_IDS, np.int32)
+        self.events = np.zeros(lanes * 16 * 4, np.int32)
+        self.sizes = np.ones(lanes * (bits + 1), np.int32)
+        self.counts = np.ones((lanes, BLOCK_IDS), np.int16)  # ids to come count as seen once
+        self.starts = np.zeros((lanes, WIDTH), np.int16)
+        self.known = np.zeros(lanes, np.int64)
         self.last = self.before = np.zeros(lanes, np.int64)
-        self.context = self.lane * 3
-        self.step = 0
-
-    def guess(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The order-2 and order-1 guesses, and running totals of the event frequencies."""
-        base = self.lane * SLOTS
-        self.one = base + (self.last * 40503 >> 4) % SLOTS
-        self.two = base + (self.last * 40503 + self.before * 60493 >> 3) % SLOTS
-        totals = np.cumsum(self.whole + self.local[self.context], axis=1, dtype=np.uint32)
-        return self.after_two[self.two], self.after_one[self.one], totals
-
-    def learn(self, event: np.ndarray, ids: np.ndarray) -> None:
-        self.whole[self.lane, event] += GAIN
-        self.local[self.context, event] += GAIN
-        self.context = self.lane * 3 + np.minimum(event, 2)
-        self.after_one[self.one] = self.after_two[self.two] = ids
-        self.before, self.last = self.last, ids.astype(np.int64)
+        self.step = self.due = 0
+
+    def refresh(self) -> bool:
+        """Brings the shares up to date with the counts, if that is due."""
+        if self.step < self.due:
+            return False
+        self.due = self.step + max(32, self.step // 8)
+        self.width = min(BLOCK_IDS, int(self.known.max()) + self.due - self.step)
+        np.cumsum(self.counts[:, : self.width], axis=1, out=self.starts[:, 1 : self.width + 1])
+        local = self.events.reshape(-1, 16, 4).astype(np.int64)
+        whole = local.sum(axis=1, keepdims=True) + 1
+        mixed = local * 256 + whole * 1024 // whole.sum(axis=2, keepdims=True)
+        self.event_starts = _shares(mixed.reshape(-1, 4), EVENT_BITS)
+        self.size_starts = _shares(self.sizes.reshape(len(self.base), -1).astype(np.int64), SIZE_BITS)
+        return True
+
+    def guess(self) -> tuple[np.ndarray, np.ndarray]:
+        """The order-2 and order-1 guesses."""
+        self.one = self.base + self.last
+        self.two = self.base + (self.last * 1181 + self.before * 2917 & BLOCK_IDS - 1)
+        self.first, self.second = self.after_two.take(self.two), self.after_one.take(self.one)
+        two, one = self.first >> 2, self.second >> 2
+        trust = (self.second & 3) * (two != one)  # a guess made twice counts once
+        self.context = self.contexts + ((self.first & 3) * 4 + trust)
+        return two, one
+
+    def learn(self, event: np.ndarray, numbers: np.ndarray, counted: np.ndarray, new: np.ndarray) -> None:
+        """``counted`` are the lanes whose id came by its count, ``new`` those whose id is new."""
+        self.events[self.context * 4 + event] += 1
+        self.counts.reshape(-1)[self.base[counted] + numbers[counted]] += 1
+        self.known[new] += 1
+        fresh = numbers * 4 + 1
+        for table, slot, old in ((self.after_two, self.two, self.first), (self.after_one, self.one, self.second)):
+            table[slot] = fresh + np.minimum(old & 3, 2) * (old >> 2 == numbers)
+        self.before, self.last = self.last, numbers
         self.step += 1
-        if self.step % AGE_EVERY == 0:
-            self.whole, self.local = self.whole + 1 >> 1, self.local + 1 >> 1
-
 
-def _narrow(low, span, totals, event, lane):
-    """The part of the interval that belongs to each lane's event."""
-    upper = totals[lane, event].astype(U)
-    lower = np.where(event > 0, totals[lane, event - 1], 0).astype(U)
-    unit = span // totals[:, -1].astype(U)
-    return low + unit * lower, unit * (upper - lower)
 
-
-def _settle(low, span):
+def _settled(low: np.ndarray, span: np.ndarray) -> np.ndarray:
     """Lanes whose top word is settled, or must be because the interval got too small."""
-    same = (low ^ (low + span)) < LIMIT
-    small = (span < LIMIT) & ~same
-    if small.any():
+    ready = (low ^ (low + span)) < LIMIT
+    small = np.flatnonzero((span < LIMIT) & ~ready)
+    if len(small):
         span[small] = (~low[small] + U(1)) & (LIMIT - U(1))
-    return np.flatnonzero(same | small)
+        ready[small] = True
+    return np.flatnonzero(ready)
+
+
+def _numbered(block: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(each id's number by first place in the block, whether it is new there); ``first`` has room for all ids."""
+    at = np.arange(len(block))
+    first[block[::-1]] = at[::-1]
+    new = first[block] == at
+    return (np.cumsum(new) - 1)[first[block]], new
 
 
-def encode(ids: np.ndarray, block: int = BLOCK_IDS) -> tuple[list[bytes], list[int], int]:
+def encode(ids: np.ndarray) -> tuple[list[bytes], list[int], int]:
     """(coded blocks, check sum of each block's ids, bits of the largest id)."""
     ids = np.ascontiguousarray(ids, np.uint32)
-    lanes = -(-len(ids) // block)
+    lanes = -(-len(ids) // BLOCK_IDS)
     if not lanes:
         return [], [], 0
     bits = int(ids.max()).bit_length()
     if bits > MAX_BITS:
         raise ValueError(f"token ids must be below {1 << MAX_BITS}")
-    sums = [zlib.crc32(ids[k * block : (k + 1) * block].astype("<u4")) for k in range(lanes)]
-    steps = np.ascontiguousarray(np.pad(ids, (0, lanes * block - len(ids))).reshape(lanes, block)[:, : min(block, len(ids))].T)
+    length = min(BLOCK_IDS, len(ids))
+    rows = np.pad(ids, (0, lanes * length - len(ids))).reshape(lanes, length)
+    sums = [zlib.crc32(ids[k * length : (k + 1) * length].astype("<u4")) for k in range(lanes)]
+    room, all_numbers, all_new = np.zeros(1 << bits, np.int64), np.empty((lanes, length), np.int16), np.empty((lanes, length), bool)
+    for k, row in enumerate(rows):
+        all_numbers[k], all_new[k] = _numbered(row, room)
     size_of = np.frexp(np.arange(1 << bits, dtype=np.float64))[1].astype(np.int64)
-    model, lane = _Model(lanes, bits), np.arange(lanes)
+    model = _Model(lanes, bits)
     low, span = np.zeros(lanes, U), np.full(lanes, ~U(0), U)
-    out, at = np.zeros((lanes, len(steps) + 2), np.uint32), np.zeros(lanes, np.int64)
-    for now in steps:
-        two, one, totals = model.guess()
-        size = size_of[now]
-        event = np.where(now == two, 0, np.where(now == one, 1, 2 + size))
-        low, span = _narrow(low, span, totals, event, lane)
-        free = np.where(event > 2, size - 1, 0).astype(U)  # an id's top bit is known from its size
-        span >>= free
-        low += span * (now.astype(U) & ((U(1) << free) - U(1)))
-        ready = _settle(low, span)
-        out[ready, at[ready]] = low[ready] >> WORD
+    out, at = np.zeros((lanes, 2 * length + 2), np.uint32), np.zeros(lanes, np.int64)
+
+    def put() -> None:
+        ready = _settled(low, span)
+        done = low[ready]
+        out[ready, at[ready]] = done >> WORD
         at[ready] += 1
-        low[ready] <<= WORD
+        low[ready] = done << WORD
         span[ready] <<= WORD
-        model.learn(event, now)
+
+    steps = (np.ascontiguousarray(table.T) for table in (rows, all_numbers, all_new))
+    for now, numbers, is_new in zip(*steps, strict=True):
+        model.refresh()
+        two, one = model.guess()
+        numbers = numbers.astype(np.int64)
+        event = np.where(numbers == two, BY_TWO, BY_COUNT - (numbers == one))
+        event[is_new] = NEW
+        place = model.context * 5 + event
+        start = model.event_starts.take(place)
+        span >>= U(EVENT_BITS)
+        low += span * start
+        span *= model.event_starts.take(place + 1) - start
+        counted, new = np.flatnonzero(event == BY_COUNT), np.flatnonzero(is_new)
+        row = model.row[counted]
+        place = row + numbers[counted]
+        start = model.starts.take(place)
+        unit = span[counted] // model.starts.take(row + model.known[counted]).astype(U)
+        low[counted] += unit * start.astype(U)
+        span[counted] = unit * (model.starts.take(place + 1) - start).astype(U)
+        put()
+        if len(new):
+            literal = now[new]
+            size = size_of[literal]
+            place = model.size_row[new] + size
+            start = model.size_starts.take(place)
+            free = np.maximum(size - 1, 0).astype(U)  # an id's top bit is known from its size
+            unit = span[new] >> U(SIZE_BITS)
+            part = unit * (model.size_starts.take(place + 1) - start) >> free
+            low[new] += unit * start + part * (literal & ((U(1) << free) - U(1)))
+            span[new] = part
+            model.sizes[new * (bits + 1) + size] += 1
+            put()
+        model.learn(event, numbers, counted, new)
+    lane = np.arange(lanes)
     out[lane, at], out[lane, at + 1] = low >> WORD, low & (LIMIT - U(1))
-    out = out.astype("<u4")
+    out = out.astype("<u4", copy=False)
     return [out[k, : at[k] + 2].tobytes() for k in range(lanes)], sums, bits
 
 
-def decode(blocks: list[bytes], sums: list[int], bits: int, n: int, block: int = BLOCK_IDS) -> np.ndarray:
+def decode(blocks: list[bytes], sums: list[int], bits: int, n: int) -> np.ndarray:
     """The ``n`` ids of ``encode``; raises ``ValueError`` if a block fails its check sum."""
     lanes = len(blocks)
     if not lanes:
@@ -118,32 +185,67 @@ def decode(blocks: list[bytes], sums: list[int], bits: int, n: int, block: int =
     words = np.zeros((lanes, max(map(len, blocks)) // 4 + 2), np.uint32)
     for k, data in enumerate(blocks):
         words[k, : len(data) // 4] = np.frombuffer(data, "<u4", len(data) // 4)
-    model, lane = _Model(lanes, bits), np.arange(lanes)
+    model = _Model(lanes, bits)
     low, span = np.zeros(lanes, U), np.full(lanes, ~U(0), U)
     code, at = words[:, 0].astype(U) << WORD | words[:, 1].astype(U), np.full(lanes, 2)
-    ids = np.zeros((min(block, n), lanes), np.uint32)
-    for step in range(len(ids)):
-        two, one, totals = model.guess()
-        unit = span // totals[:, -1].astype(U)
-        event = (totals <= ((code - low) // unit)[:, None]).sum(axis=1)
-        event = np.minimum(event, model.events - 1)  # only damaged blocks get there
-        low, span = _narrow(low, span, totals, event, lane)
-        free = np.where(event > 2, event - 3, 0).astype(U)
-        span >>= free
-        rest = (code - low) // np.maximum(span, U(1))
-        low += span * rest
-        literal = np.where(event > 2, rest | (U(1) << free), U(0)).astype(np.uint32)
-        now = np.where(event == 0, two, np.where(event == 1, one, literal))
-        ready = _settle(low, span)
+    length = min(BLOCK_IDS, n)
+    ids = np.zeros((length, lanes), np.uint32)
+    seen = np.zeros(lanes * BLOCK_IDS, np.uint32)  # the ids by their numbers
+
+    def take() -> None:
+        ready = _settled(low, span)
         code[ready] = code[ready] << WORD | words[ready, np.minimum(at[ready], words.shape[1] - 1)]
         at[ready] += 1
         low[ready] <<= WORD
         span[ready] <<= WORD
-        model.learn(event, now)
-        ids[step] = now
+
+    for step in range(length):
+        if model.refresh():  # the number that each place of the order-0 shares belongs to
+            counts = model.counts[:, : model.width]
+            owner = np.repeat(np.tile(np.arange(model.width, dtype=np.int16), lanes), counts.reshape(-1))
+            owner_row = np.concatenate([[0], np.cumsum(model.starts[:, model.width], dtype=np.int64)[:-1]])
+        two, one = model.guess()
+        span >>= U(EVENT_BITS)
+        target = (code - low) // span
+        place = model.context * 5
+        event = np.zeros(lanes, np.int64)
+        for k in (1, 2, 3):
+            event += model.event_starts.take(place + k) <= target
+        place += event
+        start = model.event_starts.take(place)
+        low += span * start
+        span *= model.event_starts.take(place + 1) - start
+        counted, new = np.flatnonzero(event == BY_COUNT), np.flatnonzero(event == NEW)
+        numbers = np.where(event == BY_TWO, two, one).astype(np.int64)
+        row = model.row[counted]
+        unit = span[counted] // np.maximum(model.starts.take(row + model.known[counted]), 1).astype(U)
+        target = ((code[counted] - low[counted]) // unit).astype(np.int64)
+        number = numbers[counted] = owner.take(owner_row[counted] + target, mode="clip")  # only damaged blocks point beyond
+        place = row + number
+        start = model.starts.take(place)
+        low[counted] += unit * start.astype(U)
+        span[counted] = unit * (model.starts.take(place + 1) - start).astype(U)
+        take()
+        if len(new):
+            unit = span[new] >> U(SIZE_BITS)
+            offset = code[new] - low[new]
+            starts = model.size_starts[new]
+            size = np.minimum((starts[:, 1:] <= (offset // unit)[:, None]).sum(axis=1), bits)
+            place = model.size_row[new] + size
+            start = model.size_starts.take(place)
+            free = np.maximum(size - 1, 0).astype(U)
+            part = unit * (model.size_starts.take(place + 1) - start) >> free
+            rest = (offset - unit * start) // part
+            low[new] += unit * start + part * rest
+            span[new] = part
+            numbers[new] = model.known[new]
+            seen[model.base[new] + numbers[new]] = np.where(size > 0, rest | U(1) << free, U(0))
+            model.sizes[new * (bits + 1) + size] += 1
+            take()
+        ids[step] = seen.take(model.base + numbers)
+        model.learn(event, numbers, counted, new)
     flat = ids.T.reshape(-1)[:n]
-    width = len(ids)
     for k, expected in enumerate(sums):
-        if zlib.crc32(flat[k * width : (k + 1) * width].astype("<u4")) != expected:
+        if zlib.crc32(flat[k * length : (k + 1) * length].astype("<u4")) != expected:
             raise ValueError(f"token block {k} is damaged: its ids do not match their check sum")
     return flat

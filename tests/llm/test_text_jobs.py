@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 import tracemalloc
@@ -179,6 +180,34 @@ def test_range_coder_round_trip(ids):
             range_coder.decode(blocks, [sums[0] ^ 1, *sums[1:]], bits, len(ids))
 
 
+def test_range_coder_beats_counts_of_ids():
+    # Made-up ids: frequent and rare ones, and phrases that return.
+    rng = np.random.default_rng(3)
+    vocabulary = rng.choice(50_000, 3000, replace=False)
+    phrases = [vocabulary[np.minimum(rng.zipf(1.3, 6), 3000) - 1] for _ in range(400)]
+    ids = np.concatenate([phrases[k] for k in np.minimum(rng.zipf(1.2, 4000), 400) - 1]).astype(np.uint32)
+    blocks, sums, bits = range_coder.encode(ids)
+    assert (range_coder.decode(blocks, sums, bits, len(ids)) == ids).all()
+    by_count = 0.0
+    for at in range(0, len(ids), range_coder.BLOCK_IDS):
+        counts = Counter()
+        for k, one in enumerate(ids[at : at + range_coder.BLOCK_IDS].tolist()):
+            by_count -= math.log2((counts[one] + 0.01) / (k + 500))  # 0.01 for each of 50,000 ids
+            counts[one] += 1
+    assert 8 * sum(map(len, blocks)) < by_count
+
+
+def test_damaged_blocks_are_noticed():
+    # Deliberately corrupted for the test: random bytes in place of a coded block.
+    rng = np.random.default_rng(5)
+    ids = np.minimum(rng.zipf(1.3, 9000), 40_000).astype(np.uint32)
+    blocks, sums, bits = range_coder.encode(ids)
+    for seed in range(5):
+        noise = np.random.default_rng(seed).bytes(len(blocks[1]))
+        with pytest.raises(ValueError, match="block 1 is damaged"):
+            range_coder.decode([blocks[0], noise, *blocks[2:]], sums, bits, len(ids))
+
+
 def test_token_files_and_packing(spark, documents, texts, nothing, tmp_path):
     for job, name, end in ((token_files, token_files.TOKENIZER, 0), (packing, packing.TOKENIZER, 1)):
         definition = tokenize.tokenizer_definition(name)
@@ -267,12 +296,12 @@ def test_page_text(spark):
 
 
 def test_page_text_of_each_template(spark):
-    with_article = "<body><div>Shop</div><article><p>story {0}</p><p>Read on every page</p></article><div>more {0}</div>"
+    with_article = "<body><div>Shop</div><article><h2>Summary</h2><p>story {0}</p></article><div>more {0}</div>"
     without = "<body><div><p>Our company</p><p>a rather long report {0}</p></div><section><p>part two {0}</p></section>"
     rows = [(k, "http://a.example/", (with_article if k < 5 else without).format(k)) for k in range(9)]
     rows += [(k, "http://b.example/", "<body><p>the only text here") for k in range(10, 15)]
     found = wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
-    expected = {k: f"story {k}" if k < 5 else f"a rather long report {k} part two {k}" for k in range(9)}
+    expected = {k: f"Summary story {k}" if k < 5 else f"a rather long report {k} part two {k}" for k in range(9)}
     assert {r.page_id: r.text for r in found.collect()} == expected | dict.fromkeys(range(10, 15), "the only text here")
 
 
