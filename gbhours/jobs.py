@@ -25,8 +25,9 @@ from gbhours.plans import corrections, environments, itemized, report_run, trend
 from gbhours.plans.daily_sums import DailySums, days_of
 from gbhours.plans.snapshots import EventStore
 from gbhours.plans.billing import BillingPlan, single, with_window_bounds
-from gbhours.sources import dumps, loader, versioned
 from gbhours.session import Scratch, materialize, output_dir
+from gbhours.sources import dumps, loader, versioned
+from gbhours.sources.guids import GuidRegister
 from gbhours.sources.tables import EVENT_DDL, Tables
 from gbhours.streaming import ingest, late, revisions, state
 
@@ -550,6 +551,29 @@ def prune_event_log(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT
     )
 
 
+def repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Events delivered more than once: (guid, load, earlier_load), loads being the months of arrival.
+
+    Loads one month after the other, as a metering system would, and holds
+    each against the guids of those before.  An event that comes twice within
+    a month has that month on both sides.
+    """
+    arrived = F.substring(F.col("arrived_at").cast("string"), 1, 7)
+    deliveries = Tables(spark, folder).event_deliveries.select(F.col("event_guid").alias("guid"), arrived.alias("load"))
+    deliveries = deliveries.where("guid IS NOT NULL AND load IS NOT NULL")
+    months = deliveries.groupBy("load").count().orderBy("load").collect()
+    blocks = max((row["count"] for row in months), default=0) // 2000 + 1
+    register = GuidRegister(spark, Scratch(spark, "guid-register").folder, blocks)
+    again = deliveries.groupBy("guid", "load").count().where("count > 1")
+    found = again.select("guid", "load", F.col("load").alias("earlier_load"))
+    for k, row in enumerate(months):
+        load = deliveries.where(F.col("load") == row.load)
+        if k:
+            found = found.unionByName(register.repeats(load).withColumn("load", F.lit(row.load)))
+        register.add(load, row.load)
+    return found
+
+
 # ---- complete runs with stored outputs ---------------------------------------------------
 
 
