@@ -8,7 +8,7 @@ day-bucketed neighbour lookup of :mod:`gbhours.operators.timeline`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gbhours.functions.billing import hour_of, is_billable
@@ -76,9 +76,22 @@ def app_space_names(events: DataFrame) -> DataFrame:
 
 
 def twin_events(events: DataFrame) -> DataFrame:
-    """Groups of events equal in every column but the guid (NULL equals NULL)."""
-    others = [c for c in EVENT_COLUMNS if c != "guid"]
-    groups = events.groupBy(*others).agg(F.min("guid").alias("first_guid"), F.count(F.lit(1)).alias("copies"))
+    """Groups of events equal in every column but the guid (NULL equals NULL).
+
+    Events meet by the SHA-256 of their columns, so that only a few short
+    values of each are shuffled.  Every value stands there with its length,
+    and so no two different events have the same text.
+    """
+    def told(name: str) -> Column:
+        text = F.col(name).cast("string")
+        return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
+    shown = ("app_guid", "created_at", "state")
+    others = [c for c in EVENT_COLUMNS if c not in ("guid", *shown)]
+    digest = F.unhex(F.sha2(F.concat(*map(told, others)), 256)).alias("digest")
+    groups = events.select("guid", *shown, digest).groupBy(*shown, "digest").agg(
+        F.min("guid").alias("first_guid"), F.count(F.lit(1)).alias("copies")
+    )
     return groups.where(F.col("copies") >= 2).select("first_guid", "app_guid", "created_at", "state", "copies")
 
 
