@@ -67,12 +67,13 @@ def window_events(events: DataFrame, wins: BillingWindows, keep: tuple[str, ...]
     )
 
 
-def signed_deltas(in_window: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def signed_deltas(in_window: DataFrame, keep: tuple[str, ...] = (), tasks: int | None = None) -> DataFrame:
     """A retraction and an addition per in-window event, as a distinct set.
 
     The retraction carries the previous state and memory with the
     previous count negated; the addition carries the current values.
-    Equal rows collapse, so twin events count once.
+    Equal rows collapse, so twin events count once; ``tasks`` is how many
+    tasks share the rows of many windows.
     """
     sides = F.array(
         F.struct(
@@ -87,6 +88,8 @@ def signed_deltas(in_window: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         ),
     )
     unpivoted = in_window.select("w", "created_at", "app_guid", "org_guid", "space_name", "dt", *keep, F.inline(sides))
+    if tasks:
+        unpivoted = unpivoted.repartition(tasks, "w", "app_guid")
     return unpivoted.select("w", *LEDGER_COLUMNS, *keep).distinct()
 
 

@@ -18,15 +18,19 @@ from gbhours.operators.events import LEDGER_COLUMNS
 USAGE_KEYS = ("app_guid", "org_guid", "space_name", "tier")
 
 
-def usage_ledger(*parts: DataFrame) -> DataFrame:
+def usage_ledger(*parts: DataFrame, tasks: int | None = None) -> DataFrame:
     """Distinct union of ledger parts (each with ``w`` and the ledger columns), plus the tier.
 
     A row equal in all columns to another, from any part, appears once.
     The distinct shuffles on all nine columns, time included, so the
-    busiest app spreads over many tasks.
+    busiest app spreads over many tasks.  With many windows, ``tasks`` says
+    into how many an app's rows of one window are dealt instead; their sums
+    then need no further shuffle.
     """
     cols = ("w", *LEDGER_COLUMNS)
     union = reduce(DataFrame.unionByName, [p.select(*cols) for p in parts])
+    if tasks:
+        union = union.repartition(tasks, "w", "app_guid")
     return union.distinct().withColumn("tier", tier_of("memory_in_mb_per_instance"))
 
 

@@ -33,7 +33,7 @@ consecutive windows.
 
 Tasks are sized by the bytes that they read, but the choice makes a row for
 each app and window.  With several windows the rows are therefore dealt to a
-fixed number of tasks, so that what one task holds stays small.
+number of tasks that grows with the log, so that what one task holds stays small.
 """
 
 from __future__ import annotations
@@ -68,14 +68,27 @@ CANDIDATE_COLUMNS = (
 MANY_WINDOWS = 8
 
 
-def deal(rows: DataFrame, wins: BillingWindows, *keys: str, least: int = 2) -> DataFrame:
-    """With ``least`` windows or more, the rows in as many tasks as shuffles have; these are not merged again."""
+#: So many events of a log, billed for many windows, make the rows of one task.
+EVENTS_PER_TASK = 50_000
+
+
+def tasks_for(events: DataFrame, wins: BillingWindows) -> int | None:
+    """How many tasks share the bills of many windows: as many as shuffles have, more for a long log; None with few windows."""
+    if wins.count < MANY_WINDOWS:
+        return None
+    return max(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), events.count() // EVENTS_PER_TASK)
+
+
+def deal(rows: DataFrame, wins: BillingWindows, *keys: str, least: int = 2, tasks: int | None = None) -> DataFrame:
+    """With ``least`` windows or more, the rows in ``tasks``, or as many as shuffles have; these are not merged again."""
     if wins.count < least:
         return rows
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def deciding_events(events: DataFrame, wins: BillingWindows, keep: tuple[str, ...] = ()) -> DataFrame:
+def deciding_events(
+    events: DataFrame, wins: BillingWindows, keep: tuple[str, ...] = (), tasks: int | None = None
+) -> DataFrame:
     """The tied extreme rows per (app, bucket, kind): the only events an opening can come from."""
     k = wins.count
     ts = F.col("created_at")
@@ -83,7 +96,7 @@ def deciding_events(events: DataFrame, wins: BillingWindows, keep: tuple[str, ..
     pv = is_billable("previous_state")
     ev = events.where(st | pv).select(*CANDIDATE_COLUMNS, *keep).withColumn("b", wins.bucket(ts))
     # An app's events of one of many windows are few; ranking them where they meet spares a sort of all that a task scans.
-    ev = deal(ev, wins, "app_guid", "b", least=MANY_WINDOWS)
+    ev = deal(ev, wins, "app_guid", "b", least=MANY_WINDOWS, tasks=tasks)
     b = F.col("b")
     kinds = [
         F.when((b >= 0) & (b < k) & st & pv, FIRST),
@@ -140,7 +153,7 @@ def summarise_deciding(deciding: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     )
 
 
-def choose_openings(entries: DataFrame, wins: BillingWindows) -> DataFrame:
+def choose_openings(entries: DataFrame, wins: BillingWindows, tasks: int | None = None) -> DataFrame:
     """Per app and window, the deciding entry whose allocations open the window, if any.
 
     Each app gets one grid row per window; the entries of all its buckets
@@ -155,7 +168,7 @@ def choose_openings(entries: DataFrame, wins: BillingWindows) -> DataFrame:
     def entry_if(name: str) -> Column:
         return F.when(kind == name, F.struct("t", "yields", "vals"))
 
-    spread = deal(entries, wins, "app_guid").select(
+    spread = deal(entries, wins, "app_guid", tasks=tasks).select(
         "app_guid",
         "b",
         F.lit(False).alias("grid"),
@@ -198,7 +211,9 @@ def choose_openings(entries: DataFrame, wins: BillingWindows) -> DataFrame:
     )
 
 
-def event_openings(events: DataFrame, wins: BillingWindows, keep: tuple[str, ...] = ()) -> DataFrame:
+def event_openings(
+    events: DataFrame, wins: BillingWindows, keep: tuple[str, ...] = (), tasks: int | None = None
+) -> DataFrame:
     """Opening rows from events (rules first_event, next_event, prior_event), distinct per rule.
 
     Columns: ``w``, ``rule``, the eight ledger columns and the events' own
@@ -206,12 +221,14 @@ def event_openings(events: DataFrame, wins: BillingWindows, keep: tuple[str, ...
     scanned once; no join back to it is needed because the tied rows'
     allocations travel with the per-app summary.
     """
-    return opening_rows(summarise_deciding(deciding_events(events, wins, keep), keep), wins, keep)
+    return opening_rows(summarise_deciding(deciding_events(events, wins, keep, tasks), keep), wins, keep, tasks)
 
 
-def opening_rows(entries: DataFrame, wins: BillingWindows, keep: tuple[str, ...] = ()) -> DataFrame:
+def opening_rows(
+    entries: DataFrame, wins: BillingWindows, keep: tuple[str, ...] = (), tasks: int | None = None
+) -> DataFrame:
     """The ledger rows of the openings that summarised deciding events give."""
-    chosen = choose_openings(entries, wins)
+    chosen = choose_openings(entries, wins, tasks)
     rows = chosen.select("app_guid", "w", "rule", F.explode("vals").alias("v"))
     return rows.select(
         "w",

@@ -57,14 +57,19 @@ def named_orgs(orgs: DataFrame) -> DataFrame:
     )
 
 
-def tier_usage(mb_seconds: DataFrame, orgs: DataFrame) -> DataFrame:
+def tier_usage(mb_seconds: DataFrame, orgs: DataFrame, tasks: int | None = None) -> DataFrame:
     """GB-hours per window, org name, space name and tier, rounded half away from zero.
 
     Usage of org guids missing from ``orgs`` is dropped by the inner join.
+    ``tasks`` is how many tasks share the usage of many windows.
     Columns: w, name_key, org_name, space_name, tier, total_gb_hours.
     """
+    if tasks:
+        mb_seconds = mb_seconds.repartition(tasks, "w", "org_guid")
     per_org = mb_seconds.groupBy("w", "org_guid", "space_name", "tier").agg(F.sum("mb_seconds").alias("mb"))
     named = per_org.join(named_orgs(orgs), on="org_guid", how="inner")
+    if tasks:  # the report of each window is put together where the usage of its names meets
+        named = named.repartition(tasks, "w", "name_key")
     grouped = named.groupBy("w", "name_key", "org_name", "space_name", "tier").agg(F.sum("mb").alias("mb"))
     return grouped.select(
         "w", "name_key", "org_name", "space_name", "tier", round_gb_hours(F.col("mb")).alias("total_gb_hours")

@@ -69,13 +69,18 @@ class BillingPlan:
     def window_events(self) -> DataFrame:
         return ev_ops.window_events(self.events, self.wins)
 
+    @cached_property
+    def tasks(self) -> int | None:
+        """How many tasks share the rows of many windows."""
+        return open_ops.tasks_for(self.events, self.wins)
+
     @cached_property
     def signed_deltas(self) -> DataFrame:
-        return ev_ops.signed_deltas(self.window_events)
+        return ev_ops.signed_deltas(self.window_events, tasks=self.tasks)
 
     @cached_property
     def event_openings(self) -> DataFrame:
-        return open_ops.event_openings(self.events, self.wins)
+        return open_ops.event_openings(self.events, self.wins, tasks=self.tasks)
 
     @cached_property
     def inventory_openings(self) -> DataFrame:
@@ -91,7 +96,8 @@ class BillingPlan:
 
     @cached_property
     def usage_ledger(self) -> DataFrame:
-        return ledger_ops.usage_ledger(self.signed_deltas, self.event_openings, self.inventory_openings)
+        parts = (self.signed_deltas, self.event_openings, self.inventory_openings)
+        return ledger_ops.usage_ledger(*parts, tasks=self.tasks)
 
     @cached_property
     def app_mb_seconds(self) -> DataFrame:
@@ -103,7 +109,7 @@ class BillingPlan:
 
     @cached_property
     def tier_usage(self) -> DataFrame:
-        return report_ops.tier_usage(self.app_mb_seconds, self.orgs)
+        return report_ops.tier_usage(self.app_mb_seconds, self.orgs, self.tasks)
 
     @cached_property
     def space_totals(self) -> DataFrame:
