@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gbhours.operators.window import BillingWindows
 from gbhours.plans.billing import BillingPlan
+from gbhours.session import materialize
 
 HISTORY_START = date(2025, 11, 1)
 TRAIN_END = date(2026, 2, 28)
@@ -24,11 +25,12 @@ HORIZON_END = date(2026, 3, 14)
 def daily_org_totals(plan: BillingPlan) -> DataFrame:
     """Per organization name and day: the sum of the day's report totals (NULLs skipped, 0 if none).
 
-    ``plan`` must bill consecutive daily windows.
+    ``plan`` must bill consecutive daily windows.  Its sums are stored, as
+    they are read twice: for the names and for their days.
     """
     wins = plan.wins
     rep = plan.usage_report.select(wins.start_of(F.col("w")).cast("date").alias("day"), "org_name", "total_gb_hours")
-    sums = rep.groupBy("org_name", "day").agg(F.sum("total_gb_hours").alias("total"))
+    sums = materialize(rep.groupBy("org_name", "day").agg(F.sum("total_gb_hours").alias("total")), "daily-org-sums")
     first, last = wins.t_start.date(), (wins.t_end - timedelta(days=1)).date()
     days = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))
     grid = sums.select("org_name").distinct().select("org_name", F.explode(days).alias("day"))
