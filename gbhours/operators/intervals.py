@@ -8,26 +8,27 @@ day-bucketed neighbour lookup, so the busiest app is not one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gbhours.functions.billing import micros_between, is_billable, ntz
-from gbhours.operators.timeline import running_total, with_neighbour
+from gbhours.operators.timeline import DAY, dealt_by_day, with_neighbour
 from gbhours.operators.window import BillingWindows
 
 
 def allocation_intervals(events: DataFrame) -> DataFrame:
     """Per app and distinct billable event time: allocated MB until the next such time (NULL: open)."""
-    billable = events.where(is_billable("state"))
+    billable = dealt_by_day(events.where(is_billable("state")), "app_guid", "created_at")
     alloc = F.when(F.col("state") == "STOPPED", F.lit(0).cast("bigint")).otherwise(
         F.col("memory_in_mb_per_instance").cast("bigint") * F.col("instance_count").cast("bigint")
     )
     # The largest allocation at a time wins; among its rows the least org guid.
-    per_time = billable.groupBy("app_guid", "created_at").agg(
+    per_time = billable.groupBy("app_guid", DAY, "created_at").agg(
         F.min(F.struct((-alloc).alias("neg"), F.col("org_guid").alias("org"))).alias("pick")
     )
     per_time = per_time.select(
         "app_guid",
+        DAY,
         "created_at",
         F.col("pick.org").alias("org_guid"),
         (-F.col("pick.neg")).alias("allocated_mb"),
@@ -61,33 +62,35 @@ def app_uptime(intervals: DataFrame, wins: BillingWindows) -> DataFrame:
     return per_app.withColumn("uptime_ratio", F.col("running_seconds") / F.lit(interval))
 
 
-def org_load_changes(intervals: DataFrame) -> DataFrame:
-    """Per org and change time, the net change of allocated MB (intervals opening and closing)."""
-    opens = intervals.select("org_guid", F.col("valid_from").alias("ts"), F.col("allocated_mb").alias("delta"))
-    closes = intervals.where(F.col("valid_to").isNotNull()).select(
-        "org_guid", F.col("valid_to").alias("ts"), (-F.col("allocated_mb")).alias("delta")
+def org_load_changes(intervals: DataFrame, wins: BillingWindows) -> DataFrame:
+    """Per org and time of the window, the net change of allocated MB; what is there at its start is a change then."""
+    t0 = ntz(wins.t_start)
+    # Memory of unknown orgs is no org's load.
+    mb = F.when(F.col("org_guid").isNotNull(), F.coalesce("allocated_mb", F.lit(0))).otherwise(F.lit(0)).cast("bigint")
+    changes = F.array(
+        F.struct(F.greatest("valid_from", t0).alias("t"), mb.alias("delta")),
+        F.struct(F.col("valid_to").alias("t"), (-mb).alias("delta")),
+        F.struct(t0.alias("t"), F.lit(0).cast("bigint").alias("delta")),  # every org has a load when the window opens
     )
-    return opens.unionByName(closes).groupBy("org_guid", "ts").agg(F.sum("delta").alias("delta"))
+    steps = intervals.where(_overlaps(wins)).select("org_guid", F.inline(changes)).where(F.col("t") < ntz(wins.t_end))
+    return steps.groupBy("org_guid", "t").agg(F.sum("delta").alias("delta"))
 
 
 def peak_org_memory(intervals: DataFrame, wins: BillingWindows) -> DataFrame:
-    """Each org's highest total allocated MB at any instant of the window, and when it was first reached."""
-    t0, t1 = ntz(wins.t_start), ntz(wins.t_end)
-    loads = running_total(org_load_changes(intervals), "org_guid", "ts", "delta", "load")
-    active = intervals.where(_overlaps(wins)).select("org_guid").distinct()
-    before = (
-        loads.where(F.col("ts") <= t0)
-        .groupBy("org_guid")
-        .agg(F.max(F.struct("ts", "load")).alias("last"))
-        .select("org_guid", F.col("last.load").alias("load"))
+    """Each org's highest total allocated MB at any instant of the window, and when it was first reached.
+
+    Every day tells its total change and its peak above the load that it
+    begins with; the loads then follow from one row per org and day.
+    """
+    steps = org_load_changes(intervals, wins).withColumn(DAY, F.to_date("t"))
+    in_day = Window.partitionBy("org_guid", DAY).orderBy("t")
+    days = steps.withColumn("load", F.sum("delta").over(in_day)).groupBy("org_guid", DAY).agg(
+        F.min(F.struct((-F.col("load")).alias("neg"), "t")).alias("top"), F.sum("delta").alias("total")
     )
-    # The load when the window opens; an org with no change by then has none allocated.
-    opening = active.join(before, "org_guid", "left").select(
-        "org_guid", t0.alias("t"), F.coalesce(F.col("load"), F.lit(0)).cast("bigint").alias("load")
-    )
-    inside = loads.where((F.col("ts") > t0) & (F.col("ts") < t1)).select("org_guid", F.col("ts").alias("t"), "load")
-    cands = opening.unionByName(inside.join(active, "org_guid", "left_semi"))
-    best = cands.groupBy("org_guid").agg(F.min(F.struct((-F.col("load")).alias("neg"), F.col("t").alias("t"))).alias("b"))
+    before = Window.partitionBy("org_guid").orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum("total").over(before), F.lit(0))
+    tops = days.select("org_guid", F.struct((F.col("top.neg") - carried).alias("neg"), F.col("top.t").alias("t")).alias("top"))
+    best = tops.groupBy("org_guid").agg(F.min("top").alias("b"))
     return best.select("org_guid", (-F.col("b.neg")).cast("bigint").alias("peak_mb"), F.col("b.t").alias("peak_at"))
 
 

@@ -15,51 +15,42 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+DAY = "_day"
+
+
 def _day(ts: str) -> Column:
     return F.to_date(F.col(ts))
 
 
+def dealt_by_day(df: DataFrame, key: str, ts: str) -> DataFrame:
+    """The rows with their day as ``_day``, those of a key and day in one task; what follows need not move them again."""
+    return df.withColumn(DAY, _day(ts)).repartition(key, DAY)
+
+
 def with_neighbour(df: DataFrame, key: str, ts: str, payload: str, direction: str) -> DataFrame:
     """Add ``<direction>_ts`` and ``<direction>_<payload>`` from the neighbouring row of the same key.
 
-    ``df`` must have one row per (key, ts); ``direction`` is ``prev`` (the
-    greatest earlier ts) or ``next`` (the least later ts).  NULL when the
-    row is the key's first (last).
+    ``df`` must have one row per (key, ts), and may come from
+    :func:`dealt_by_day`; ``direction`` is ``prev`` (the greatest earlier ts)
+    or ``next`` (the least later ts).  NULL when the row is the key's first
+    (last).  Only the row of each day that faces the neighbouring day looks
+    beyond its own.
     """
-    prev = direction == "prev"
-    day = "_day"
-    rows = df.withColumn(day, _day(ts))
-    in_day = Window.partitionBy(key, day).orderBy(ts)
-    near = (F.lag if prev else F.lead)
-    rows = rows.withColumn("_n_ts", near(F.col(ts)).over(in_day)).withColumn(
-        "_n_val", near(F.col(payload)).over(in_day)
-    )
-    # Per (key, day): the edge row facing the neighbouring day.
-    pick = F.max if prev else F.min
-    edges = df.withColumn(day, _day(ts)).groupBy(key, day).agg(
-        pick(F.struct(F.col(ts).alias("t"), F.col(payload).alias("v"))).alias("edge")
-    )
-    across = Window.partitionBy(key).orderBy(day)
-    edges = edges.select(key, day, (F.lag if prev else F.lead)("edge").over(across).alias("_edge"))
-    joined = rows.join(edges, on=[key, day], how="left")
-    return joined.select(
-        *[c for c in df.columns],
-        F.coalesce(F.col("_n_ts"), F.col("_edge.t")).alias(f"{direction}_{ts}"),
-        F.when(F.col("_n_ts").isNotNull(), F.col("_n_val")).otherwise(F.col("_edge.v")).alias(f"{direction}_{payload}"),
-    )
+    def towards(name: str) -> Column:
+        return F.col(name).desc() if direction == "prev" else F.col(name).asc()
 
-
-def running_total(df: DataFrame, key: str, ts: str, value: str, out: str) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over the key's rows with time <= ts (one row per (key, ts))."""
-    day = "_day"
-    rows = df.withColumn(day, _day(ts))
-    in_day = Window.partitionBy(key, day).orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("_in_day", F.sum(value).over(in_day))
-    totals = rows.groupBy(key, day).agg(F.sum(value).alias("_day_total"))
-    before = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(key, day, F.coalesce(F.sum("_day_total").over(before), F.lit(0)).alias("_carried"))
-    joined = rows.join(totals, on=[key, day], how="inner")
-    return joined.select(*df.columns, (F.col("_carried") + F.col("_in_day")).alias(out))
+    here = F.struct(F.col(ts).alias("t"), F.col(payload).alias("v"))
+    in_day = Window.partitionBy(key, DAY).orderBy(towards(ts))
+    rows = df if DAY in df.columns else df.withColumn(DAY, _day(ts))
+    rows = rows.withColumn("_near", F.lead(here).over(in_day)).withColumn("_edge", F.first(here).over(in_day))
+    across = Window.partitionBy(key).orderBy(towards(DAY))
+    next_day = F.when(F.col(key).isNotNull() & F.col(DAY).isNotNull(), F.lead("_edge").over(across))
+    linked = rows.where("_near IS NOT NULL").unionByName(rows.where("_near IS NULL").withColumn("_near", next_day))
+    return linked.select(
+        *[c for c in df.columns if c != DAY],
+        F.col("_near.t").alias(f"{direction}_{ts}"),
+        F.col("_near.v").alias(f"{direction}_{payload}"),
+    )
 
 
 def latest_mark(df: DataFrame, key: str, ts: str, mark: str, out: str) -> DataFrame:

@@ -9,8 +9,9 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from builders import at, event, process, start
-from gbhours.operators import activity, opening
+from builders import at, event, plan, process, start, stop
+from gbhours import jobs
+from gbhours.operators import activity, intervals, opening
 from gbhours.operators.window import BillingWindows
 from gbhours.sources.tables import EVENT_SCHEMA, INVENTORY_SCHEMA
 from gbhours.streaming import revisions
@@ -64,3 +65,27 @@ def test_twin_events_meet_without_their_descriptions(spark):
     assert [(row.first_guid, row.copies) for row in twins.collect()] == [("g6", 2)]
     keys = re.findall(r"hashpartitioning\(([^)]*)\)", twins._jdf.queryExecution().executedPlan().toString())
     assert keys and not any("buildpack_name" in found for found in keys)
+
+
+def test_a_longer_log_is_billed_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(opening, "EVENTS_PER_TASK", 20)
+    events = [start(f"app-{k}", f"o{k % 40}", at(1, 1)) for k in range(600)]
+    billed = plan(spark, events, [(f"o{k}", f"Org {k}") for k in range(40)], wins=MONTH)
+    assert billed.tasks == 30 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for rows in (billed.usage_ledger, billed.app_mb_seconds, billed.usage_report):
+        assert tasks_of(rows) > 8
+
+
+def test_neighbours_and_peaks_need_no_join(spark):
+    events = spark.createDataFrame([start("a", "o", at(1)), stop("a", "o", at(3)), start("b", "o", at(2), mem=512)], EVENT_SCHEMA)
+    steps = intervals.allocation_intervals(events)
+    peaks = intervals.peak_org_memory(steps, MONTH)
+    assert [tuple(row) for row in peaks.collect()] == [("o", 1536, at(2))]
+    for df in (steps, peaks, revisions.hourly_mb_seconds(steps)):
+        assert "Join" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_parts_of_the_audit_are_counted_in_stages_of_their_own(spark, small_dir):
+    found = jobs.edge_case_audit_frame(spark, small_dir)
+    text = found._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("RebalancePartitions") == 8
