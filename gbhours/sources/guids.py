@@ -31,8 +31,23 @@ SELECT guid, load, load FROM delivered WHERE times > 1
 """
 
 
-def _bit(k: int) -> Column:
-    return F.pmod(F.xxhash64("guid", F.lit(k)), F.lit(BLOCK_BITS))
+def _bit(k: int, *key: str) -> Column:
+    return F.pmod(F.xxhash64(*(key or ("guid",)), F.lit(k)), F.lit(BLOCK_BITS))
+
+
+def bloom_filters(rows: DataFrame, *key: str) -> DataFrame:
+    """For each ``block`` of the rows, the ``bits`` that their keys set."""
+    bits = rows.select("block", F.explode(F.array(*[_bit(k, *key) for k in range(GUID_BITS)])).alias("bit"))
+    return bits.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
+
+
+def may_hold(*key: str) -> Column:
+    """Whether the filter in ``bits`` has all bits of a row's key."""
+    def is_set(k: int) -> Column:
+        byte = F.conv(F.hex(F.substring("bits", (_bit(k, *key) / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        return byte.bitwiseAND(F.pow(F.lit(2), _bit(k, *key) % 8).cast("int")) > 0
+
+    return reduce(Column.__and__, map(is_set, range(GUID_BITS)))
 
 
 class GuidRegister:
@@ -56,19 +71,12 @@ class GuidRegister:
         stored = f"{self.path}/guids/load={name}"
         self._placed(load).repartition("part").write.partitionBy("part").parquet(stored)
         guids = self.spark.read.schema("guid string, block int, part int").parquet(stored)
-        bits = guids.select("block", F.explode(F.array(*map(_bit, range(GUID_BITS)))).alias("bit"))
-        filters = bits.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
-        filters.write.parquet(f"{self.path}/filters/load={name}")
+        bloom_filters(guids).write.parquet(f"{self.path}/filters/load={name}")
 
     def possible_repeats(self, load: DataFrame) -> DataFrame:
         """(guid, part, earlier_load): all repeats of guids in earlier loads, and a few false alarms."""
         filters = self.spark.read.schema("block int, bits binary, load string").parquet(f"{self.path}/filters")
-
-        def is_set(k: int) -> Column:
-            byte = F.conv(F.hex(F.substring("bits", (_bit(k) / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-            return byte.bitwiseAND(F.pow(F.lit(2), _bit(k) % 8).cast("int")) > 0
-
-        held = self._placed(load).join(filters, "block").where(reduce(Column.__and__, map(is_set, range(GUID_BITS))))
+        held = self._placed(load).join(filters, "block").where(may_hold())
         return held.select("guid", "part", F.col("load").alias("earlier_load"))
 
     def stored_guids(self, possible: DataFrame) -> DataFrame:

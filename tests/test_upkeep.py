@@ -15,7 +15,7 @@ from gbhours.plans.billing import BillingPlan
 from gbhours.plans.corrections import report_corrections
 from gbhours.session import materialize, output_dir
 from gbhours.sources.partial import load_inventory, load_organizations
-from gbhours.sources.tables import Tables
+from gbhours.sources.tables import EVENT_SCHEMA, Tables
 
 
 def _rows(df):
@@ -70,3 +70,12 @@ def test_dump_files_bill_like_the_tables_they_came_from(spark, small_dir):
     assert _rows(jobs.report_from_dump_files(spark, folder, "_east")) == _rows(jobs.usage_report(spark, small_dir))
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         jobs.report_from_dump_files(spark, folder, "_west")
+
+
+def test_only_events_that_may_decide_an_opening_are_shuffled(spark):
+    rows = [start(f"app-{k % 50}", "o", at(1 + k // 50)) for k in range(1000)]
+    kept = with_keep_reason(spark.createDataFrame(rows, EVENT_SCHEMA), at(20))
+    assert kept.groupBy("reason").count().orderBy("reason").collect() == [(None, 900), ("opening", 50), ("recent", 50)]
+    # The older events reach the result through one broadcast filter each; one branch alone meets the deciding times.
+    plan_text = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan_text.count("Join LeftOuter") == 3 and plan_text.count("rightHint=(strategy=broadcast)") == 2
