@@ -118,4 +118,6 @@ def edge_case_audit(
         count_rows(after_stop, "prior_after_stop"),
         count_rows(unknown_usage, "unknown_org"),
     ]
-    return reduce(DataFrame.unionByName, parts).select("rule", "app_guid", F.col("rows").cast("bigint"))
+    # Each part is counted in tasks of its own; in one stage, every task would report on the operators of all parts.
+    counted = [part.hint("rebalance") for part in parts]
+    return reduce(DataFrame.unionByName, counted).select("rule", "app_guid", F.col("rows").cast("bigint"))
