@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from gbhours.functions.billing import is_billable, ntz
 from gbhours.operators.window import BillingWindows
-from gbhours.session import Scratch
+from gbhours.session import materialize
 from gbhours.sources.bucketed import BucketedTable, by_hash
+from gbhours.sources.guids import told_apart
 from gbhours.sources.tables import EVENT_COLUMNS, EVENT_DDL
 
 DATE = "%Y%m%dT%H%M%S"
@@ -34,6 +35,25 @@ def last_known(events: DataFrame) -> DataFrame:
     return ranked.drop("place").dropDuplicates(["taken_at", "guid"])
 
 
+def with_arrival(events: DataFrame, deliveries: DataFrame, date: datetime) -> DataFrame:
+    """The events, with ``arrived``: whether one of their deliveries came by ``date``.
+
+    Most events arrive soon after they happen.  The guids of all others are
+    found from guids and times alone; then only events that may be among them
+    are moved to meet them, and not the log.
+    """
+    happened = F.coalesce(F.col("created_at") <= ntz(date), F.lit(False)).alias("happened")
+    came = deliveries.where(F.col("arrived_at") <= ntz(date)).select(F.col("event_guid").alias("guid"), F.lit(True).alias("came")).distinct()
+    unusual = events.select("guid", happened).join(came, "guid", "left").where(F.col("happened") != F.coalesce("came", F.lit(False)))
+    unusual = materialize(unusual.select("guid", "happened").distinct(), "unusual-arrivals")
+    possible, usual = told_apart(events.select("*", happened), unusual, "guid", "happened")
+    found = unusual.select(F.col("guid").alias("g"), F.col("happened").alias("h"))
+    met = possible.join(found, F.col("guid").eqNullSafe(F.col("g")) & (F.col("happened") == F.col("h")), "left")
+    return usual.select(*events.columns, F.col("happened").alias("arrived")).unionByName(
+        met.select(*events.columns, (F.col("happened") != F.col("h").isNotNull()).alias("arrived"))
+    )
+
+
 class EventStore:
     """The events and snapshots under ``path``; ``buckets`` are those that a snapshot's apps are dealt into."""
 
@@ -52,16 +72,13 @@ class EventStore:
         Adding the same name again changes nothing, so a load that failed can
         be repeated.
         """
-        scratch = Scratch(events.sparkSession, "new-events")
-        events = scratch.store(events.select(*EVENT_COLUMNS))
-        self.log.append(events, name)
+        self.log.append(events, name, rebalance=False)
         if dates := self.dates():
             later = F.filter(F.array(*map(ntz, dates)), lambda date: date > F.col("created_at"))
             self.snapshots.revise(
-                last_known(events.select(F.explode(later).alias("taken_at"), *EVENT_COLUMNS)),
+                last_known(self.log.read_part(name).select(F.explode(later).alias("taken_at"), *EVENT_COLUMNS)),
                 lambda current, late: last_known(current.unionByName(late)),
             )
-        scratch.drop(events)
 
     def take_snapshot(self, date: datetime) -> None:
         """Stores what each app last ran before ``date``, from the snapshot before it and the events since."""

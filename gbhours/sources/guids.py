@@ -50,6 +50,20 @@ def may_hold(*key: str) -> Column:
     return reduce(Column.__and__, map(is_set, range(GUID_BITS)))
 
 
+def told_apart(rows: DataFrame, keys: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the ``keys`` in the columns ``key``, and those that surely have none.
+
+    A Bloom filter of the keys, some two bytes for each, tells them apart
+    where they are read, so that only the first need to be moved for a join.
+    ``keys`` are counted first, so they should be stored.
+    """
+    block = F.pmod(F.xxhash64(*key), F.lit(keys.count() // 2000 + 1))
+    filters = F.broadcast(bloom_filters(keys.withColumn("block", block), *key))
+    held = rows.withColumn("block", block).join(filters, "block", "left")
+    possible = F.coalesce(may_hold(*key), F.lit(False))
+    return held.where(possible).select(*rows.columns), held.where(~possible).select(*rows.columns)
+
+
 class GuidRegister:
     """The register in folder ``path``.
 

@@ -7,12 +7,13 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from builders import at, start
 from frames import assert_same_rows, spark_rows
 from gbhours import jobs
 from gbhours.operators.window import BillingWindows
 from gbhours.plans.billing import BillingPlan
-from gbhours.plans.snapshots import EventStore
-from gbhours.sources.tables import Tables
+from gbhours.plans.snapshots import EventStore, with_arrival
+from gbhours.sources.tables import EVENT_SCHEMA, Tables
 
 DATES = [datetime(2025, 12, 1), datetime(2026, 1, 15), datetime(2026, 2, 15)]
 WINDOWS = [BillingWindows.single(datetime(2026, 2, 20), datetime(2026, 3, 1)), BillingWindows((DATES[1], datetime(2026, 2, 1), DATES[2]))]
@@ -42,3 +43,17 @@ def test_snapshots_bill_like_the_whole_log(spark, small_dir, tmp_path):
 def test_report_from_a_snapshot_is_the_report(spark, small_dir):
     report = spark_rows(jobs.report_from_snapshot(spark, small_dir))
     assert_same_rows(report, spark_rows(jobs.usage_report(spark, small_dir)), ordered=True, label="report")
+
+
+def test_only_events_with_an_unusual_arrival_are_moved(spark):
+    times = {"on-time": at(1), "late": at(2), "never": at(3), "ahead": at(9), "next": at(10), **{f"g{k}": at(1) for k in range(200)}}
+    rows = [start("a", "o", time, guid=guid) for guid, time in times.items()] + [start("a", "o", at(9), guid="late")]
+    events = spark.createDataFrame(rows, EVENT_SCHEMA)
+    arrivals = [("late", at(7)), ("next", at(10)), ("ahead", at(4)), (None, at(1)), *[(guid, at(d)) for guid in times if guid[0] in "og" for d in (1, 8)]]
+    deliveries = spark.createDataFrame(arrivals, "event_guid string, arrived_at timestamp_ntz")
+    found = with_arrival(events, deliveries, at(5))
+    assert sorted(r.guid for r in found.where("NOT arrived").collect()) == ["late", "late", "never", "next"]
+    assert found.where("arrived").count() == len(times) - 3
+    # Whole events meet the guids in one branch only, behind a filter that is broadcast.
+    text = found._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("rightHint=(strategy=broadcast)") == 2 and text.count("Join LeftOuter") == 3
