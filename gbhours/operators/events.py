@@ -87,9 +87,9 @@ def signed_deltas(in_window: DataFrame, keep: tuple[str, ...] = (), tasks: int |
             F.col("instance_count").alias("instance_count"),
         ),
     )
+    if tasks:  # dealt as one row for each event; a task that reads the log holds all rows that it deals
+        in_window = in_window.repartition(tasks, "w", "app_guid")
     unpivoted = in_window.select("w", "created_at", "app_guid", "org_guid", "space_name", "dt", *keep, F.inline(sides))
-    if tasks:
-        unpivoted = unpivoted.repartition(tasks, "w", "app_guid")
     return unpivoted.select("w", *LEDGER_COLUMNS, *keep).distinct()
 
 

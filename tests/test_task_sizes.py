@@ -76,6 +76,14 @@ def test_a_longer_log_is_billed_by_more_tasks(spark, monkeypatch):
         assert tasks_of(rows) > 8
 
 
+def test_events_are_dealt_before_their_sides_are_told_apart(spark):
+    events = [start("a", "o", at(1, k)) for k in range(5)]
+    deltas = plan(spark, events, [("o", "Org")], wins=MONTH).signed_deltas
+    steps = deltas._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < steps.index("Generate") < steps.index("RepartitionByExpression")  # the first step stands last
+    assert deltas.count() == 10
+
+
 def test_neighbours_and_peaks_need_no_join(spark):
     events = spark.createDataFrame([start("a", "o", at(1)), stop("a", "o", at(3)), start("b", "o", at(2), mem=512)], EVENT_SCHEMA)
     steps = intervals.allocation_intervals(events)
