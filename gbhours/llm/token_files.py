@@ -25,6 +25,8 @@ from gbhours.session import Scratch, share_package
 TOKENIZER, END_ID = "byte_bpe_50k.json", 0
 #: Ids coded together; only a longer document makes a longer segment.
 SEGMENT_IDS = 6_000_000
+#: Fragments that a task remembers, some 40 MB: rare words return after long stretches of text.
+REMEMBERED = 1_000_000
 SEGMENT_SCHEMA = (
     "file int, start long, n_ids long, doc_ids array<long>, counts array<long>, "
     "bits int, blocks array<binary>, sums array<long>"
@@ -46,7 +48,7 @@ def write_token_files(documents: DataFrame, path: str, definition: str, end_id:
     ])
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(shared.value, end_id)
+        tokenizer = word_tokenizer(shared.value, end_id, REMEMBERED)
         file, start, held = TaskContext.get().partitionId(), 0, []
 
         def coded() -> pa.RecordBatch:

@@ -73,16 +73,17 @@ class WordTokenizer:
     """Encodes lists of texts; ``definition`` is the JSON of a ``tokenizers`` file.
 
     The tokenizer's special strings count as ordinary text.  Fragments are
-    told apart by 64-bit hashes and their lengths.
+    told apart by 64-bit hashes and their lengths.  ``remembered`` bounds the
+    table of known fragments, by default to ``MAX_FRAGMENTS``.
     """
 
-    def __init__(self, definition: str, end_id: int):
+    def __init__(self, definition: str, end_id: int, remembered: int | None = None):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.end_id = end_id
+        self.end_id, self.remembered = end_id, remembered
         self._forget(np.zeros(0, bool))
 
     def _forget(self, keep: np.ndarray) -> None:
@@ -110,7 +111,7 @@ class WordTokenizer:
         cuts = fragment_borders(data, borders)
         starts, stops = cuts[:-1], cuts[1:]
         keys = range_hashes(byte_values()[data], starts, stops)
-        distinct, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        distinct, first, which = _distinct(keys)
         text = data.tobytes()
         at = np.searchsorted(self.keys, distinct)
         known = np.zeros(len(distinct), bool)
@@ -134,8 +135,9 @@ class WordTokenizer:
         self.ids = np.concatenate([self.ids, ids[np.repeat(short, sizes)]])
         self.keys, self.sizes = np.insert(self.keys, at[new], keys[new]), np.insert(self.sizes, at[new], sizes_new)
         self.places, self.again = np.insert(self.places, at[new], places), np.insert(self.again, at[new], False)
-        if len(self.keys) > MAX_FRAGMENTS:
-            self._forget(self.again if self.again.sum() <= MAX_FRAGMENTS // 2 else np.zeros(0, bool))
+        most = self.remembered or MAX_FRAGMENTS
+        if len(self.keys) > most:
+            self._forget(self.again if self.again.sum() <= most // 2 else np.zeros(0, bool))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, each text followed by the end id, and where each text begins (one more than texts)."""
@@ -170,6 +172,17 @@ class WordTokenizer:
         return ids, np.concatenate([[0], stops])
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(distinct keys in order, a place of each, which of them every key is); np.unique needs a slower, stable sort."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    which = np.empty(len(keys), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return ordered[new], order[new], which
+
+
 def _gather(ids: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """``ids[place : place + size]`` of each place, in a row."""
     upto = np.cumsum(sizes)
@@ -177,9 +190,9 @@ def _gather(ids: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> np.ndarra
 
 
 @lru_cache(maxsize=1)
-def word_tokenizer(definition: str, end_id: int) -> WordTokenizer:
+def word_tokenizer(definition: str, end_id: int, remembered: int | None = None) -> WordTokenizer:
     """The tokenizer of this Python process; later tasks find its fragments again."""
-    return WordTokenizer(definition, end_id)
+    return WordTokenizer(definition, end_id, remembered)
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:

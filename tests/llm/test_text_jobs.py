@@ -197,6 +197,17 @@ def test_range_coder_beats_counts_of_ids():
     assert 8 * sum(map(len, blocks)) < by_count
 
 
+def test_coder_holds_tables_of_few_blocks_at_once():
+    ids = np.minimum(np.random.default_rng(4).zipf(1.2, 3_000_000), 50_000).astype(np.uint32)
+    tracemalloc.start()
+    try:
+        coded = range_coder.encode(ids)
+        assert (range_coder.decode(*coded, len(ids)) == ids).all()
+        assert tracemalloc.get_traced_memory()[1] < 20 * len(ids)
+    finally:
+        tracemalloc.stop()
+
+
 def test_damaged_blocks_are_noticed():
     # Deliberately corrupted for the test: random bytes in place of a coded block.
     rng = np.random.default_rng(5)
