@@ -93,6 +93,16 @@ def test_neighbours_and_peaks_need_no_join(spark):
         assert "Join" not in df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_hours_are_summed_from_one_read_of_the_intervals(spark, tmp_path):
+    # Steady from 3:00 to 5:00, nothing open from 5:30 to 7:30, then gone within the hour that it comes.
+    times = [(at(1, 2, 30), at(1, 5, 30), "o", 10), (at(1, 7, 30), at(1, 7, 45), "o", None), (at(1, 7, 45), at(1, 8), "o", 4), (at(1), at(2), None, 9)]
+    spark.createDataFrame(times, revisions.INTERVAL_SCHEMA.partition(", ")[2]).write.parquet(str(tmp_path / "steps"))
+    hours = revisions.hourly_mb_seconds(spark.read.parquet(str(tmp_path / "steps")))
+    found = {(row.org_guid, row.hour.hour): row.mb_seconds for row in hours.collect()}
+    assert found == {("o", 2): 18000.0, ("o", 3): 36000.0, ("o", 4): 36000.0, ("o", 5): 18000.0, ("o", 7): 3600.0}
+    assert hours._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
 def test_parts_of_the_audit_are_counted_in_stages_of_their_own(spark, small_dir):
     found = jobs.edge_case_audit_frame(spark, small_dir)
     text = found._jdf.queryExecution().optimizedPlan().toString()
