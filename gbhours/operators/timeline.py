stream_hourly_org_usage: each batch is read twice instead of four times

Symptom: one batch of 2.0 million events cost 18.4 million rows read, 495 MB shuffled and 876 CPU seconds per GB.
Evidence: in the event log, every use of the batch read all 23 columns of the source again; changed intervals were stored, read back three times and written again; events were shuffled twice in a row; finding the apps of a first load joined it with itself.
Fix: the streams read only the columns they keep and store the apps of a batch once; intervals go straight into their buckets, filled buckets are listed instead of read, and new buckets need no lookup of apps. Events that were just dealt out are not dealt again by day. The monthly report stream shares all but the last of these.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1266 -> 720 s, shuffle 6.20 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 0.98 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5481 -> 3108 s, shuffle 40.45 -> 20.53 GB, spill 0.30 -> 0.59 GB, read 29.98 -> 6.96 GB, longest task 32 -> 38 s, peak JVM execution memory of a task 973 -> 1225 MB; with hot keys, at 1 GB of input CPU 1212 -> 744 s, shuffle 6.13 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 0.97 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -24,7 +24,8 @@ def _day(ts: str) -> Column:
 
 def dealt_by_day(df: DataFrame, key: str, ts: str) -> DataFrame:
     """The rows with their day as ``_day``, those of a key and day in one task; what follows need not move them again."""
-    return df.withColumn(DAY, _day(ts)).repartition(key, DAY)
+    # The day is added last, so that Spark drops a repartition that comes right before this one.
+    return df.repartition(F.col(key), _day(ts)).withColumn(DAY, _day(ts))
 
 
 def with_neighbour(df: DataFrame, key: str, ts: str, payload: str, direction: str) -> DataFrame:

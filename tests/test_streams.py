@@ -7,9 +7,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from builders import at, start
 from frames import assert_same_rows, duckdb_rows, spark_rows
 from gbhours import jobs
-from gbhours.streaming import state
+from gbhours.operators.intervals import allocation_intervals
+from gbhours.sources.tables import EVENT_SCHEMA
+from gbhours.streaming import revisions, state
+from gbhours.streaming.common import state_table
 
 
 def test_latest_state_and_counts_resume_over_new_files(spark, small_dir):
@@ -31,6 +35,33 @@ def test_latest_state_and_counts_resume_over_new_files(spark, small_dir):
         assert_same_rows(counts, want_counts, label="counts")
 
 
+def test_hourly_usage_follows_late_repeated_and_nameless_events(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="gbhours-stream-")
+    table = os.path.join(folder, "app_usage_events.parquet")
+    events = spark.read.parquet(f"{small_dir}/app_usage_events.parquet")
+    part = F.abs(F.hash("guid")) % 2
+    nameless = events.limit(20).withColumn("app_guid", F.lit(None).cast("string"))
+    events.where(part == 0).unionByName(nameless).write.parquet(table)
+    jobs.stream_hourly_org_usage(spark, folder).count()
+    # The other half lies between the events that came first; some of these come again.
+    events.where((part == 1) | (F.abs(F.hash("guid")) % 5 == 0)).unionByName(nameless).write.mode("append").parquet(table)
+    _, want = duckdb_rows(small_dir, revisions.HOURLY_ORG_USAGE_SQL)
+    for _ in range(2):
+        assert_same_rows(spark_rows(jobs.stream_hourly_org_usage(spark, folder)), want, label="hourly usage")
+
+
+def test_a_batch_is_read_to_store_it_and_to_find_its_apps(spark, tmp_path):
+    rows = [start(f"app-{k % 7}", "o", at(1, k % 24)) for k in range(100)]
+    spark.createDataFrame(rows, EVENT_SCHEMA).write.parquet(str(tmp_path / "batch"))
+    seen = state_table(spark, str(tmp_path / "seen"), revisions._event_ddl(revisions.INTERVAL_COLUMNS))
+    apps, history = revisions._histories(seen, spark.read.parquet(str(tmp_path / "batch")), 0)
+    steps = allocation_intervals(history)
+    assert apps.count() == 7 and history.count() == 100
+    assert not [path for df in (apps, steps) for path in df.inputFiles() if "/batch/" in path]
+    plan = steps._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "REPARTITION_BY_NUM" not in plan  # all of its buckets are new, and events are dealt once
+
+
 def test_monthly_report_stream_ends_at_the_report_over_all_rows(spark, small_dir):
     streamed = jobs.stream_incremental_report(spark, small_dir)
     assert_same_rows(spark_rows(streamed), spark_rows(jobs.multi_window_report(spark, small_dir)), label="monthly reports")
