@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +76,17 @@ def test_a_longer_log_is_billed_by_more_tasks(spark, monkeypatch):
         assert tasks_of(rows) > 8
 
 
+def test_a_few_long_windows_are_billed_in_small_tasks_too(spark, monkeypatch):
+    monkeypatch.setattr(opening, "EVENTS_PER_TASK", 20)
+    events = [start("busy", "o", at(1 + k % 28, k % 24, k // 24)) for k in range(600)]
+    billed = plan(spark, events, [("o", "Org")], wins=BillingWindows.monthly(datetime(2017, 11, 1), 2))
+    assert billed.tasks == 30
+    deltas = billed.signed_deltas
+    steps = deltas._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < steps.index("Generate") < steps.index("RepartitionByExpression")  # dealt as one row for each event
+    assert tasks_of(deltas) > 8 and tasks_of(billed.usage_ledger) > 1  # the busy app's weeks
+
+
 def test_events_are_dealt_before_their_sides_are_told_apart(spark):
     events = [start("a", "o", at(1, k)) for k in range(5)]
     deltas = plan(spark, events, [("o", "Org")], wins=MONTH).signed_deltas
