@@ -130,7 +130,7 @@ def load_environments(spark: SparkSession, lines: DataFrame, target: str) -> Loa
         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
         F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
     )
-    rejected = stats.where(F.col("violations") > 0).limit(1).count() > 0
+    rejected = violations.where(kind_of(F.col("source_file")).isNotNull()).limit(1).count() > 0
     version = None
     loaded = {t: 0 for t in TARGET_TABLES}
     if not rejected:

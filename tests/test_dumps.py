@@ -142,3 +142,19 @@ def test_extracted_dumps_parse_back_to_the_source_rows(spark, small_dir):
     orgs = dumps.read_org_dumps(back).drop("source_file", "line_no")
     src_orgs = t.organizations.select(*ORG_SCHEMA.fieldNames())
     assert orgs.exceptAll(src_orgs).count() == 0 and src_orgs.exceptAll(orgs).count() == 0
+
+
+def test_repeated_guids_are_found_with_the_other_reasons(spark, tmp_path):
+    time, null = "2026-01-02 03:04:05", dumps.NULL_TEXT
+    # Made-up lines; in the last three a guid stands that good lines have too, or none.
+    fields = [("a", time, "x"), ("b", time, "x"), ("a", time, "y"), ("b", "never", "x"), ("a", time, null), (null, time, "x")]
+    lines = [(f"organizations_{k % 2}.csv", k, "\t".join((guid, at, null, name, "t", null, null, null))) for k, (guid, at, name) in enumerate(fields)]
+    lines += [("organizations_0.csv", 6, "a"), ("notes.txt", 7, "a")]
+    spark.createDataFrame(lines, "source_file string, line_no long, line string").write.parquet(str(tmp_path / "lines"))
+    found = dumps.dump_violations(spark.read.parquet(str(tmp_path / "lines")))
+    assert sorted((row.line_no, row.reason) for row in found.collect()) == [
+        (0, "duplicate_guid"), (2, "duplicate_guid"), (3, "bad_value"), (4, "null_required"), (5, "null_required"),
+        (6, "field_count"), (7, "unknown_file"),
+    ]
+    # One read for unknown files, one for each kind, and one for each kind whose guids are counted.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1 + len(dumps.KINDS) + len(dumps.UNIQUE_GUID_KINDS)
